@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crawlkit.operators import cooccurrence as co
 from crawlkit.operators import crawl, links
+from crawlkit.plans import ingest, projection, reports
+from crawlkit.session import join_path, new_run_dir
 from crawlkit.sources import tables as t
+from crawlkit.sources import text as tx
+from crawlkit.sources.tsv import read_tsv_lines, write_tsv
 
 
 # Crawl reports -------------------------------------------------------------------------
@@ -164,3 +168,73 @@ def approx_key_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_items(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return co.approx_top_items(t.read_incidence(spark, folder), k)
+
+
+# Text scans and written runs -----------------------------------------------------------
+
+
+def _crawl_tables(spark: SparkSession, folder: str) -> reports.CrawlTables:
+    return reports.CrawlTables(
+        urlids=t.read_urlids(spark, folder),
+        urlinfos=t.read_urlinfos(spark, folder),
+        content=t.read_page_content(spark, folder),
+        links=t.read_page_links(spark, folder),
+    )
+
+
+def _file_lines(spark: SparkSession, folder: str, file: str) -> DataFrame:
+    return tx.file_lines(t.read_crawl_lines(spark, folder), file)
+
+
+def scan_urlids_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return tx.scan_urlids_lines(_file_lines(spark, folder, tx.URLIDS_FILE))
+
+
+def scan_urlinfos_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return tx.scan_urlinfos_lines(_file_lines(spark, folder, tx.URLINFOS_FILE))
+
+
+def scan_content_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return tx.scan_content_lines(_file_lines(spark, folder, tx.CONTENT_FILE))
+
+
+def scan_links_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return tx.scan_links_lines(_file_lines(spark, folder, tx.LINKS_FILE))
+
+
+def ingest_crawl_lines(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    out = out_folder or new_run_dir(spark, "ingest")
+    return ingest.ingest(spark, t.read_crawl_lines(spark, folder), out)
+
+
+def crawl_report_from_text(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    out = out_folder or new_run_dir(spark, "report-from-text")
+    return ingest.reports_from_text(spark, t.read_crawl_lines(spark, folder), out)
+
+
+def crawl_report_all(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    out = out_folder or new_run_dir(spark, "report")
+    return reports.run_all(spark, _crawl_tables(spark, folder), out)
+
+
+def crawl_report_one(
+    spark: SparkSession, folder: str, report: str | int = "fd_outbound", out_folder: str | None = None
+) -> DataFrame:
+    out = out_folder or new_run_dir(spark, "report-one")
+    return reports.run_one(spark, _crawl_tables(spark, folder), report, out)
+
+
+def crawl_report_resume(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    out = out_folder or new_run_dir(spark, "report")
+    return reports.run_resume(spark, _crawl_tables(spark, folder), out)
+
+
+def write_report_tsv(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """pages_by_http_code written as a TSV folder and read back as lines."""
+    out = join_path(out_folder or new_run_dir(spark, "tsv"), "pages_by_http_code")
+    write_tsv(pages_by_http_code(spark, folder), out)
+    return read_tsv_lines(spark, out)
+
+
+def cooccurrence_projection(spark: SparkSession, folder: str, support: int = 2) -> DataFrame:
+    return projection.project(spark, join_path(folder, f"{t.INCIDENCE}.parquet"), support)

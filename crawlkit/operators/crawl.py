@@ -56,7 +56,12 @@ def page_dir_lookup(urlids: DataFrame) -> DataFrame:
     """One directory per page id: the greatest first_dir among the id's valid rows.
 
     This is the lookup the link reports resolve link ends with; url_id is unique."""
-    return catalogue_dirs(urlids).groupBy("url_id").agg(F.max("first_dir").alias("first_dir"))
+    return dir_lookup(catalogue_dirs(urlids))
+
+
+def dir_lookup(dirs: DataFrame) -> DataFrame:
+    """page_dir_lookup on precomputed valid catalogue rows ``dirs``."""
+    return dirs.groupBy("url_id").agg(F.max("first_dir").alias("first_dir"))
 
 
 def pages_by_http_code(urlinfos: DataFrame) -> DataFrame:
@@ -94,13 +99,16 @@ def _fetch_totals(urlinfos: DataFrame, *keys: str) -> DataFrame:
 def response_time_by_dir(urlids: DataFrame, urlinfos: DataFrame) -> DataFrame:
     """(first_dir, avg_delay_ms): integer mean page delay over every pair of a valid
     catalogue row and a fetch row of the same id; repeats on either side multiply."""
+    return response_time_by_dirs(catalogue_dirs(urlids), urlinfos)
+
+
+def response_time_by_dirs(dirs: DataFrame, urlinfos: DataFrame) -> DataFrame:
+    """response_time_by_dir on precomputed valid catalogue rows ``dirs`` (url_id,
+    first_dir), so several reports can share one derivation of the directories."""
     return (
-        catalogue_dirs(urlids)
-        .join(_fetch_totals(urlinfos), "url_id")
+        dirs.join(_fetch_totals(urlinfos), "url_id")
         .groupBy("first_dir")
-        .agg(
-            int_div(F.sum("delay_sum"), F.sum("fetches")).alias("avg_delay_ms"),
-        )
+        .agg(int_div(F.sum("delay_sum"), F.sum("fetches")).alias("avg_delay_ms"))
     )
 
 
@@ -141,12 +149,11 @@ def h1_pages(content: DataFrame) -> DataFrame:
     )
 
 
-def _h1_counts(urlids: DataFrame, content: DataFrame) -> DataFrame:
-    """(first_dir, h1_rows, rows) over the valid catalogue rows."""
+def _h1_counts(dirs: DataFrame, content: DataFrame) -> DataFrame:
+    """(first_dir, h1_rows, rows) over the valid catalogue rows ``dirs``."""
     flagged = h1_pages(content).withColumn("has_h1", F.lit(True))
     return (
-        catalogue_dirs(urlids)
-        .join(flagged, "url_id", "left")
+        dirs.join(flagged, "url_id", "left")
         .groupBy("first_dir")
         .agg(F.count("has_h1").alias("h1_rows"), F.count(F.lit(1)).alias("rows"))
     )
@@ -155,8 +162,13 @@ def _h1_counts(urlids: DataFrame, content: DataFrame) -> DataFrame:
 def h1_ratio_by_dir(urlids: DataFrame, content: DataFrame) -> DataFrame:
     """(first_dir, h1_ratio): share of each directory's valid catalogue rows whose page has
     an H1. Directories without any H1 page have no row."""
+    return h1_ratio_by_dirs(catalogue_dirs(urlids), content)
+
+
+def h1_ratio_by_dirs(dirs: DataFrame, content: DataFrame) -> DataFrame:
+    """h1_ratio_by_dir on precomputed valid catalogue rows ``dirs``."""
     return (
-        _h1_counts(urlids, content)
+        _h1_counts(dirs, content)
         .where(F.col("h1_rows") > 0)
         .select("first_dir", (F.col("h1_rows") / F.col("rows")).alias("h1_ratio"))
     )
@@ -254,7 +266,7 @@ def dir_summary(
     without H1 pages) and outbound, inbound and internal link counts."""
     from crawlkit.operators.links import outbound_links_by_dir
 
-    h1 = _h1_counts(urlids, content).select(
+    h1 = _h1_counts(catalogue_dirs(urlids), content).select(
         "first_dir",
         F.col("rows").alias("pages"),
         (F.col("h1_rows") / F.col("rows")).alias("h1_ratio"),

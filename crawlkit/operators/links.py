@@ -48,7 +48,12 @@ def outbound_links_by_dir(urlids: DataFrame, links: DataFrame) -> DataFrame:
     """(src_dir, dst_dir, links): link rows from each source directory ('unknown' when the
     source is not catalogued) to each target directory ('external' for off-site, missing
     or uncatalogued targets). Every row counts; links sums to the link row count."""
-    return _directory_flows(links, page_dir_lookup(urlids), UNKNOWN_DIR, EXTERNAL_DIR)
+    return outbound_links_by_lookup(page_dir_lookup(urlids), links)
+
+
+def outbound_links_by_lookup(lookup: DataFrame, links: DataFrame) -> DataFrame:
+    """outbound_links_by_dir with a precomputed page directory lookup (url_id, first_dir)."""
+    return _directory_flows(links, lookup, UNKNOWN_DIR, EXTERNAL_DIR)
 
 
 def inbound_links_by_dir(urlids: DataFrame, links: DataFrame) -> DataFrame:
