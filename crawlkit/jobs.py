@@ -238,3 +238,21 @@ def write_report_tsv(spark: SparkSession, folder: str, out_folder: str | None =
 
 def cooccurrence_projection(spark: SparkSession, folder: str, support: int = 2) -> DataFrame:
     return projection.project(spark, join_path(folder, f"{t.INCIDENCE}.parquet"), support)
+
+
+# Graph jobs ----------------------------------------------------------------------------
+
+def click_depth_from_home(spark: SparkSession, folder: str, start: int = 1) -> DataFrame:
+    return links.click_depth_from_home(t.read_page_links(spark, folder), start)
+
+
+def internal_pagerank(spark: SparkSession, folder: str, d: float = 0.85) -> DataFrame:
+    return links.internal_pagerank(t.read_urlids(spark, folder), t.read_page_links(spark, folder), d)
+
+
+def pagerank_by_dir(spark: SparkSession, folder: str, d: float = 0.85) -> DataFrame:
+    return links.pagerank_by_dir(t.read_urlids(spark, folder), t.read_page_links(spark, folder), d)
+
+
+def item_clusters(spark: SparkSession, folder: str, support: int = 2) -> DataFrame:
+    return co.item_clusters(t.read_incidence(spark, folder), support)

@@ -22,6 +22,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crawlkit.operators import graph
+
 # Distinct items per key above which a key's pairs are spread over several tasks.
 SPLIT_ITEMS = 1024
 # At most this many of the largest keys are split; the list is broadcast, so its size is
@@ -207,6 +209,17 @@ def approx_top_items(incidence: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+
+def item_clusters(incidence: DataFrame, support: int = 2) -> DataFrame:
+    """(item, component): connected groups of the projected item graph at ``support``;
+    component is the smallest item id of the group. Items in no kept pair have no row."""
+    pairs = cooccurrence_pairs(incidence, support)
+    edges = pairs.select(F.col("item_a").alias("src"), F.col("item_b").alias("dst"))
+    return graph.connected_components(edges).select(
+        F.col("node").alias("item"), F.col("component")
+    )
+
+
 # Reference SQL (DuckDB dialect) stating what each query returns at its default
 # parameters (support 2, k 10, supports 1, 2, 3, 5, 10); used by the tests.
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlkit.functions.crawl import EXTERNAL_DIR, UNKNOWN_DIR
+from crawlkit.operators import graph
 from crawlkit.operators.crawl import PAGE_DIR_LOOKUP_SQL, page_dir_lookup
 
 
@@ -119,6 +120,55 @@ def pages_without_inlinks(urlids: DataFrame, links: DataFrame) -> DataFrame:
     return page_dir_lookup(urlids).join(linked, "url_id", "left_anti")
 
 
+
+# Link graph ---------------------------------------------------------------------------
+
+def click_depth_from_home(links: DataFrame, start: int = 1) -> DataFrame:
+    """(url_id, depth): fewest clicks from page ``start`` to every page it reaches, over
+    the links whose target is a page id (not off-site, not missing), whatever their type
+    or follow flag. Uncatalogued targets that are reached get a row too."""
+    edges = links.where(F.col("dst_id").isNotNull() & (F.col("dst_id") != -1)).select(
+        F.col("src_id").alias("src"), F.col("dst_id").alias("dst")
+    )
+    return graph.bfs_depths(edges, start).select(
+        F.col("node").alias("url_id"), F.col("depth").cast("int").alias("depth")
+    )
+
+
+def internal_link_graph(urlids: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Nodes (node) are the pages of the lookup; edges (src, dst, weight) are the distinct
+    links between two different nodes, weighted by their number of link rows."""
+    lookup = page_dir_lookup(urlids)
+    nodes = lookup.select(F.col("url_id").alias("node"))
+    src_nodes = nodes.select(F.col("node").alias("src"))
+    dst_nodes = nodes.select(F.col("node").alias("dst"))
+    weighted = (
+        links.where(F.col("src_id") != F.col("dst_id"))
+        .groupBy(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))
+        .agg(F.count(F.lit(1)).alias("weight"))
+    )
+    edges = weighted.join(src_nodes, "src", "left_semi").join(dst_nodes, "dst", "left_semi")
+    return nodes, edges
+
+
+def internal_pagerank(urlids: DataFrame, links: DataFrame, d: float = 0.85, tol: float = 1e-10) -> DataFrame:
+    """(url_id, rank): PageRank of every catalogued page over internal links; ranks sum
+    to 1."""
+    nodes, edges = internal_link_graph(urlids, links)
+    return graph.pagerank(nodes, edges, d=d, tol=tol).select(F.col("node").alias("url_id"), "rank")
+
+
+def pagerank_by_dir(urlids: DataFrame, links: DataFrame, d: float = 0.85, tol: float = 1e-10) -> DataFrame:
+    """(first_dir, pages, rank_share): pages and summed PageRank per directory."""
+    ranks = internal_pagerank(urlids, links, d, tol)
+    return (
+        page_dir_lookup(urlids)
+        .join(ranks, "url_id", "left")
+        .groupBy("first_dir")
+        .agg(F.count(F.lit(1)).alias("pages"), F.sum(F.coalesce("rank", F.lit(0.0))).alias("rank_share"))
+    )
+
+
 # Reference SQL (DuckDB dialect) stating what each report returns; used by the tests.
 
 _FLOWS_SQL = """
