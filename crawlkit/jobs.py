@@ -256,3 +256,19 @@ def pagerank_by_dir(spark: SparkSession, folder: str, d: float = 0.85) -> DataFr
 
 def item_clusters(spark: SparkSession, folder: str, support: int = 2) -> DataFrame:
     return co.item_clusters(t.read_incidence(spark, folder), support)
+
+
+# Recommendations and sampling ----------------------------------------------------------
+
+def item_recommendations(spark: SparkSession, folder: str, n: int = 10, support: int = 2) -> DataFrame:
+    from crawlkit.operators.recommend import item_recommendations as recommend
+
+    return recommend(t.read_incidence(spark, folder), n, support)
+
+
+def sampled_pair_count(
+    spark: SparkSession, folder: str, support: int = 2, fraction: float = 0.1
+) -> DataFrame:
+    from crawlkit.operators.recommend import sampled_pair_count as estimate
+
+    return estimate(t.read_incidence(spark, folder), support, fraction)

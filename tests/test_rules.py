@@ -210,3 +210,19 @@ def test_padded_ids_and_trailing_tabs_parse(spark):
     assert got == [("a", "1", 7, 8, None), ("img", "0", 1, -1, "mailto:x")]
     info = _rows(tx.scan_urlinfos_lines(_lines(spark, ["9\tdeep\t7\t 200\t\t10\t11"])))
     assert info == [(9, None, None, " 200", None, 10, 11, None)]
+
+
+def test_sampled_pair_count_is_exact_on_the_whole_input(incidence):
+    from crawlkit.operators.recommend import sampled_pair_count
+
+    row = sampled_pair_count(incidence, 1, fraction=1.0).first()
+    assert (row.sampled_keys, row.sampled_pairs, row.estimated_pairs) == (3, 3, 3.0)
+
+
+def test_key_sample_keeps_whole_keys(spark):
+    from crawlkit.operators.recommend import sample_keys
+
+    df = spark.createDataFrame([(f"k{i % 50}", i) for i in range(1000)], "key string, item bigint")
+    sample = sample_keys(df, 0.3)
+    sizes = {r.key: r.n for r in sample.groupBy("key").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert sizes and all(n == 20 for n in sizes.values())
