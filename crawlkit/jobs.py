@@ -72,8 +72,13 @@ def approx_delay_quantiles_by_dir(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
-def latest_fetch_per_page(spark: SparkSession, folder: str) -> DataFrame:
-    return crawl.latest_fetch_per_page(t.read_urlinfos(spark, folder))
+def latest_fetch_per_page(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
+    """Upsert the fetch rows into the page-state table at ``state_root`` (a new table by
+    default) and return the table."""
+    from crawlkit.plans.page_state import upsert_fetches
+
+    root = state_root or new_run_dir(spark, "page-state")
+    return upsert_fetches(spark, root, t.read_urlinfos(spark, folder))
 
 
 def dir_summary(spark: SparkSession, folder: str) -> DataFrame:
