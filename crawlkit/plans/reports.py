@@ -111,12 +111,12 @@ def read_report(spark: SparkSession, report: str, path: str) -> DataFrame:
     """A written report folder as (report, group_key, sub_key, value) rows."""
     line = F.col("line")
     if report in _TWO_KEY_REPORTS:
-        pattern = r"^([^\t]*)\t(.*)\t([^\t]*)$"
+        pattern = r"(?s)^([^\t]*)\t(.*)\t([^\t]*)$"
         group_key = F.regexp_extract(line, pattern, 1)
         sub_key = F.regexp_extract(line, pattern, 2)
         value = F.regexp_extract(line, pattern, 3)
     else:
-        pattern = r"^(.*)\t([^\t]*)$"
+        pattern = r"(?s)^(.*)\t([^\t]*)$"
         group_key = F.regexp_extract(line, pattern, 1)
         sub_key = F.lit(None).cast("string")
         value = F.regexp_extract(line, pattern, 2)

@@ -29,8 +29,9 @@ def write_tsv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def read_tsv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a folder written by ``write_tsv``, as column ``line``."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    """The lines of a folder written by ``write_tsv``, as column ``line``. Lines end at
+    '\n' only, so a carriage return inside a value is read back as written."""
+    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
