@@ -60,9 +60,11 @@ def _split_keys(key_items: DataFrame, split_items: int) -> DataFrame:
     )
 
 
-def pair_weights(key_items: DataFrame, split_items: int = SPLIT_ITEMS) -> DataFrame:
+def pair_weights(key_items: DataFrame, split_items: int | None = None) -> DataFrame:
     """(item_a, item_b, weight) for every pair of items sharing a key, item_a < item_b,
-    weight = sum over keys of n(key, a) x n(key, b); no support cut."""
+    weight = sum over keys of n(key, a) x n(key, b); no support cut. Keys with more than
+    ``split_items`` (default SPLIT_ITEMS) distinct items are split."""
+    split_items = SPLIT_ITEMS if split_items is None else split_items
     splits = F.broadcast(_split_keys(key_items, split_items))
     sized = key_items.join(splits, "key", "left").withColumn(
         "splits", F.coalesce("splits", F.lit(1))
@@ -93,13 +95,13 @@ def pair_weights(key_items: DataFrame, split_items: int = SPLIT_ITEMS) -> DataFr
     return joined.groupBy("item_a", "item_b").agg(F.sum(F.col("n_a") * F.col("n_b")).alias("weight"))
 
 
-def cooccurrence_pairs(incidence: DataFrame, support: int = 2, split_items: int = SPLIT_ITEMS) -> DataFrame:
+def cooccurrence_pairs(incidence: DataFrame, support: int = 2, split_items: int | None = None) -> DataFrame:
     """(item_a, item_b, weight): projection pairs with weight >= support (inclusive)."""
     support = _check_support(support)
     return pair_weights(key_item_rows(incidence), split_items).where(F.col("weight") >= support)
 
 
-def shared_key_pairs(incidence: DataFrame, support: int = 2, split_items: int = SPLIT_ITEMS) -> DataFrame:
+def shared_key_pairs(incidence: DataFrame, support: int = 2, split_items: int | None = None) -> DataFrame:
     """(item_a, item_b, weight): pairs weighted by the number of distinct keys holding both
     items, kept at weight >= support; repeated rows add nothing."""
     support = _check_support(support)

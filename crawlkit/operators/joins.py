@@ -1,0 +1,56 @@
+"""Lookup joins that stay balanced when one key holds a large share of the rows.
+
+``lookup_join`` attaches a value from a lookup table (one row per key) to every row of a
+large table. Rows whose key is among the heaviest keys are joined against a broadcast copy
+of just those keys' lookup rows, without a shuffle; all other rows take an ordinary
+shuffle join. The heavy keys are found with a partial aggregate over the key column, and
+at most ``max_hot_keys`` of them are broadcast, so the broadcast has a fixed size bound
+whatever the data. Keys beyond that bound are still joined in full, by the shuffle join,
+where adaptive execution may split their partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key with more rows than this is joined through the broadcast side.
+HOT_KEY_ROWS = 100_000
+# At most this many hot keys (and their lookup rows) are broadcast.
+MAX_HOT_KEYS = 10_000
+
+
+def hot_keys(rows: DataFrame, key: str, min_rows: int | None = None, max_keys: int | None = None) -> DataFrame:
+    """(key): the keys of ``rows`` with more than ``min_rows`` rows (default
+    HOT_KEY_ROWS), heaviest first, at most ``max_keys`` (default MAX_HOT_KEYS) of them."""
+    min_rows = HOT_KEY_ROWS if min_rows is None else min_rows
+    max_keys = MAX_HOT_KEYS if max_keys is None else max_keys
+    return (
+        rows.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > min_rows)
+        .orderBy(F.col("_rows").desc(), F.col(key))
+        .limit(max_keys)
+        .select(key)
+    )
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "left",
+    min_rows: int | None = None,
+    max_keys: int | None = None,
+) -> DataFrame:
+    """``rows.join(lookup, key, how)`` for a ``lookup`` with one row per key, with the
+    heaviest keys of ``rows`` joined by broadcast. ``how`` is 'left' or 'inner'."""
+    if how not in ("left", "inner"):
+        raise ValueError("how must be 'left' or 'inner'")
+    hot = F.broadcast(hot_keys(rows, key, min_rows, max_keys).withColumn("_hot", F.lit(True)))
+    marked = rows.join(hot, key, "left")
+    hot_lookup = F.broadcast(lookup.join(hot.select(key), key, "left_semi"))
+    hot_part = marked.where(F.col("_hot").isNotNull()).drop("_hot").join(hot_lookup, key, how)
+    cold_part = marked.where(F.col("_hot").isNull()).drop("_hot").join(lookup, key, how)
+    return hot_part.unionByName(cold_part)

@@ -8,7 +8,9 @@ size is below the broadcast threshold.
 Link targets are very skewed: the home page and off-site links (dst_id -1) each take a
 large share of all rows. The source end is resolved first, and rows are then counted per
 (source directory, target id) with a map-side partial aggregate, so at most one row per
-source directory reaches the target join for any target id, however hot.
+source directory reaches the target join for any target id, however hot. Sources can be
+skewed too (hub pages with very many links); the source join sends the heaviest sources
+through a broadcast of their few lookup rows (``crawlkit.operators.joins``).
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 from crawlkit.functions.crawl import EXTERNAL_DIR, UNKNOWN_DIR
 from crawlkit.operators import graph
+from crawlkit.operators.joins import lookup_join
 from crawlkit.operators.crawl import PAGE_DIR_LOOKUP_SQL, page_dir_lookup
 
 
@@ -33,7 +36,9 @@ def _directory_flows(
     dst_lookup = lookup.select(F.col("url_id").alias("dst_id"), F.col("first_dir").alias("dst_dir"))
 
     how_src = "inner" if src_default is None else "left"
-    by_src = links.select("src_id", "dst_id").join(src_lookup, "src_id", how_src)
+    # A hub page may be the source of a large share of all links: its rows take the
+    # broadcast side of the lookup join.
+    by_src = lookup_join(links.select("src_id", "dst_id"), src_lookup, "src_id", how_src)
     if src_default is not None:
         by_src = by_src.withColumn("src_dir", F.coalesce("src_dir", F.lit(src_default)))
     per_target = by_src.groupBy("src_dir", "dst_id").agg(F.count(F.lit(1)).alias("links"))

@@ -226,3 +226,27 @@ def test_key_sample_keeps_whole_keys(spark):
     sample = sample_keys(df, 0.3)
     sizes = {r.key: r.n for r in sample.groupBy("key").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert sizes and all(n == 20 for n in sizes.values())
+
+
+def test_lookup_join_with_hot_keys_matches_plain_join(spark):
+    from crawlkit.operators.joins import lookup_join
+
+    # Key 1 holds most rows; key 3 has no lookup row; one row has a NULL key.
+    rows = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 0), (3, 1), (None, 2)], "k bigint, v bigint")
+    lookup = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, d string")
+    for how in ("left", "inner"):
+        want = _rows(rows.join(lookup, "k", how))
+        assert _rows(lookup_join(rows, lookup, "k", how, min_rows=10)) == want
+        assert _rows(lookup_join(rows, lookup, "k", how, min_rows=10, max_keys=0)) == want
+
+
+def test_link_flows_with_hot_sources(spark, monkeypatch):
+    from crawlkit.operators import joins
+
+    urlids = spark.createDataFrame([(1, "/a/"), (2, "/b/"), (3, "/b/x")], "url_id bigint, path string")
+    rows = [(1, d) for d in (2, 3, -1, 9, None)] * 20 + [(2, 1), (7, 2)]
+    page_links = spark.createDataFrame(rows, "src_id bigint, dst_id bigint")
+    want = _rows(links.outbound_links_by_dir(urlids, page_links))
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
+    assert _rows(links.outbound_links_by_dir(urlids, page_links)) == want
+    assert sum(r[2] for r in want) == page_links.count()
