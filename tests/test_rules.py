@@ -248,5 +248,5 @@ def test_link_flows_with_hot_sources(spark, monkeypatch):
     page_links = spark.createDataFrame(rows, "src_id bigint, dst_id bigint")
     want = _rows(links.outbound_links_by_dir(urlids, page_links))
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
-    assert _rows(links.outbound_links_by_dir(urlids, page_links)) == want
+    assert _rows(links.outbound_links_by_dir(urlids, page_links, split_hot_sources=True)) == want
     assert sum(r[2] for r in want) == page_links.count()
