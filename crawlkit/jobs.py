@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlkit.operators import cooccurrence as co
-from crawlkit.operators import crawl, links
-from crawlkit.plans import ingest, projection, reports
+from crawlkit.operators import crawl, links, recommend, summary
+from crawlkit.plans import ingest, page_state, projection, reports
 from crawlkit.session import join_path, new_run_dir
 from crawlkit.sources import tables as t
 from crawlkit.sources import text as tx
@@ -75,14 +75,12 @@ def approx_delay_quantiles_by_dir(spark: SparkSession, folder: str) -> DataFrame
 def latest_fetch_per_page(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
     """Upsert the fetch rows into the page-state table at ``state_root`` (a new table by
     default) and return the table."""
-    from crawlkit.plans.page_state import upsert_fetches
-
     root = state_root or new_run_dir(spark, "page-state")
-    return upsert_fetches(spark, root, t.read_urlinfos(spark, folder))
+    return page_state.upsert_fetches(spark, root, t.read_urlinfos(spark, folder))
 
 
 def dir_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return crawl.dir_summary(
+    return summary.dir_summary(
         t.read_urlids(spark, folder),
         t.read_urlinfos(spark, folder),
         t.read_page_content(spark, folder),
@@ -266,14 +264,10 @@ def item_clusters(spark: SparkSession, folder: str, support: int = 2) -> DataFra
 # Recommendations and sampling ----------------------------------------------------------
 
 def item_recommendations(spark: SparkSession, folder: str, n: int = 10, support: int = 2) -> DataFrame:
-    from crawlkit.operators.recommend import item_recommendations as recommend
-
-    return recommend(t.read_incidence(spark, folder), n, support)
+    return recommend.item_recommendations(t.read_incidence(spark, folder), n, support)
 
 
 def sampled_pair_count(
     spark: SparkSession, folder: str, support: int = 2, fraction: float = 0.1
 ) -> DataFrame:
-    from crawlkit.operators.recommend import sampled_pair_count as estimate
-
-    return estimate(t.read_incidence(spark, folder), support, fraction)
+    return recommend.sampled_pair_count(t.read_incidence(spark, folder), support, fraction)

@@ -149,7 +149,7 @@ def h1_pages(content: DataFrame) -> DataFrame:
     )
 
 
-def _h1_counts(dirs: DataFrame, content: DataFrame) -> DataFrame:
+def h1_counts(dirs: DataFrame, content: DataFrame) -> DataFrame:
     """(first_dir, h1_rows, rows) over the valid catalogue rows ``dirs``."""
     flagged = h1_pages(content).withColumn("has_h1", F.lit(True))
     return (
@@ -168,7 +168,7 @@ def h1_ratio_by_dir(urlids: DataFrame, content: DataFrame) -> DataFrame:
 def h1_ratio_by_dirs(dirs: DataFrame, content: DataFrame) -> DataFrame:
     """h1_ratio_by_dir on precomputed valid catalogue rows ``dirs``."""
     return (
-        _h1_counts(dirs, content)
+        h1_counts(dirs, content)
         .where(F.col("h1_rows") > 0)
         .select("first_dir", (F.col("h1_rows") / F.col("rows")).alias("h1_ratio"))
     )
@@ -259,44 +259,6 @@ def merge_latest_fetch(state: DataFrame, fetches: DataFrame) -> DataFrame:
     return latest_fetch_per_page(state.select(*cols).unionByName(fetches.select(*cols)))
 
 
-def dir_summary(
-    urlids: DataFrame, urlinfos: DataFrame, content: DataFrame, links: DataFrame
-) -> DataFrame:
-    """One row per directory with valid catalogue rows: pages, avg_delay_ms, h1_ratio (0.0
-    without H1 pages) and outbound, inbound and internal link counts."""
-    from crawlkit.operators.links import outbound_links_by_dir
-
-    h1 = _h1_counts(catalogue_dirs(urlids), content).select(
-        "first_dir",
-        F.col("rows").alias("pages"),
-        (F.col("h1_rows") / F.col("rows")).alias("h1_ratio"),
-    )
-    delay = response_time_by_dir(urlids, urlinfos)
-    flows = outbound_links_by_dir(urlids, links)
-    out_links = flows.groupBy(F.col("src_dir").alias("first_dir")).agg(
-        F.sum("links").alias("outbound_links"),
-        F.sum(F.when(F.col("dst_dir").startswith("/"), F.col("links"))).alias("internal_links"),
-    )
-    in_links = flows.groupBy(F.col("dst_dir").alias("first_dir")).agg(
-        F.sum("links").alias("inbound_links")
-    )
-    zero = F.lit(0).cast("bigint")
-    return (
-        h1.join(delay, "first_dir", "left")
-        .join(out_links, "first_dir", "left")
-        .join(in_links, "first_dir", "left")
-        .select(
-            "first_dir",
-            "pages",
-            "avg_delay_ms",
-            "h1_ratio",
-            F.coalesce("outbound_links", zero).alias("outbound_links"),
-            F.coalesce("inbound_links", zero).alias("inbound_links"),
-            F.coalesce("internal_links", zero).alias("internal_links"),
-        )
-    )
-
-
 INTEGRITY_CHECKS = (
     "catalogue_invalid_rows",
     "catalogue_repeated_ids",
@@ -448,30 +410,6 @@ SELECT url_id, crawled_at, http_code, size_bytes, delay1_ms, delay2_ms, depth, f
 WHERE rn = 1
 """
 
-DIR_SUMMARY_SQL = f"""
-WITH cat AS ({VALID_CATALOGUE_SQL}),
-     lookup AS (SELECT url_id, max(first_dir) AS first_dir FROM cat GROUP BY url_id),
-     h1 AS ({H1_PAGES_SQL}),
-     flows AS (
-       SELECT coalesce(s.first_dir, 'unknown') AS src_dir, coalesce(d.first_dir, 'external') AS dst_dir,
-              d.first_dir IS NOT NULL AS internal
-       FROM page_links l LEFT JOIN lookup s ON l.src_id = s.url_id
-                         LEFT JOIN lookup d ON l.dst_id = d.url_id),
-     pages AS (
-       SELECT c.first_dir, count(*) AS pages, count(h.url_id) / count(*) AS h1_ratio
-       FROM cat c LEFT JOIN h1 h ON c.url_id = h.url_id GROUP BY c.first_dir),
-     delays AS ({RESPONSE_TIME_BY_DIR_SQL}),
-     outl AS (SELECT src_dir AS first_dir, count(*) AS n, count(*) FILTER (WHERE internal) AS n_int
-              FROM flows GROUP BY 1),
-     inl AS (SELECT dst_dir AS first_dir, count(*) AS n FROM flows GROUP BY 1)
-SELECT p.first_dir, p.pages, d.avg_delay_ms, p.h1_ratio,
-       coalesce(o.n, 0) AS outbound_links, coalesce(i.n, 0) AS inbound_links,
-       coalesce(o.n_int, 0) AS internal_links
-FROM pages p LEFT JOIN delays d ON p.first_dir = d.first_dir
-             LEFT JOIN outl o ON p.first_dir = o.first_dir
-             LEFT JOIN inl i ON p.first_dir = i.first_dir
-"""
-
 CRAWL_INTEGRITY_REPORT_SQL = f"""
 WITH known AS (SELECT DISTINCT url_id FROM ({VALID_CATALOGUE_SQL}))
 SELECT 'catalogue_invalid_rows' AS "check",
