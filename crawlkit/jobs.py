@@ -88,6 +88,14 @@ def dir_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fetches_by_depth(spark: SparkSession, folder: str) -> DataFrame:
+    return crawl.fetches_by_depth(t.read_urlinfos(spark, folder))
+
+
+def link_types_by_dir(spark: SparkSession, folder: str) -> DataFrame:
+    return links.link_types_by_dir(t.read_urlids(spark, folder), t.read_page_links(spark, folder))
+
+
 def crawl_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     return crawl.crawl_integrity_report(
         t.read_urlids(spark, folder),

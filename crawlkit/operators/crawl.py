@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from crawlkit.functions.crawl import (
     H1_TAG,
+    SLOW_MS,
     UNKNOWN_DIR,
     delay_bucket,
     first_dir,
@@ -259,6 +260,18 @@ def merge_latest_fetch(state: DataFrame, fetches: DataFrame) -> DataFrame:
     return latest_fetch_per_page(state.select(*cols).unionByName(fetches.select(*cols)))
 
 
+def fetches_by_depth(urlinfos: DataFrame) -> DataFrame:
+    """(depth, fetches, slow_fetches, avg_delay_ms): fetch rows per click depth the crawler
+    reported, how many were slow, and the integer mean page delay of those with both
+    delays (NULL when none has)."""
+    delay = page_delay("delay1_ms", "delay2_ms")
+    return urlinfos.groupBy("depth").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.count_if(delay >= SLOW_MS).alias("slow_fetches"),
+        int_div(F.sum(delay), F.count(delay)).alias("avg_delay_ms"),
+    )
+
+
 INTEGRITY_CHECKS = (
     "catalogue_invalid_rows",
     "catalogue_repeated_ids",
@@ -434,3 +447,9 @@ SELECT 'link_rows_unknown_source', count(*) FROM page_links l
 UNION ALL
 SELECT 'link_rows_null_target', count(*) FROM page_links WHERE dst_id IS NULL
 """
+
+FETCHES_BY_DEPTH_SQL = f"""
+SELECT depth, count(*) AS fetches, count(*) FILTER (WHERE (delay1_ms + delay2_ms) // 2 >= 1000) AS slow_fetches,
+       CAST(sum((delay1_ms + delay2_ms) // 2) AS BIGINT) // count((delay1_ms + delay2_ms) // 2) AS avg_delay_ms
+FROM urlinfos GROUP BY depth
+"""

@@ -136,6 +136,19 @@ def pages_without_inlinks(urlids: DataFrame, links: DataFrame) -> DataFrame:
 
 
 
+def link_types_by_dir(urlids: DataFrame, links: DataFrame) -> DataFrame:
+    """(src_dir, link_type, follow, links): link rows per source directory ('unknown' when
+    the source is not catalogued), link type and follow flag, as written (case kept)."""
+    src_lookup = page_dir_lookup(urlids).select(
+        F.col("url_id").alias("src_id"), F.col("first_dir").alias("src_dir")
+    )
+    per_source = links.groupBy("src_id", "link_type", "follow").agg(F.count(F.lit(1)).alias("links"))
+    return (
+        per_source.join(src_lookup, "src_id", "left")
+        .groupBy(F.coalesce("src_dir", F.lit(UNKNOWN_DIR)).alias("src_dir"), "link_type", "follow")
+        .agg(F.sum("links").alias("links"))
+    )
+
 # Link graph ---------------------------------------------------------------------------
 
 def click_depth_from_home(links: DataFrame, start: int = 1) -> DataFrame:
@@ -230,3 +243,9 @@ SELECT k.url_id, k.first_dir FROM ({PAGE_DIR_LOOKUP_SQL}) k
 WHERE NOT EXISTS (SELECT 1 FROM page_links l
                   WHERE l.dst_id = k.url_id AND l.src_id IS DISTINCT FROM l.dst_id)
 """
+
+LINK_TYPES_BY_DIR_SQL = f"""
+SELECT coalesce(s.first_dir, 'unknown') AS src_dir, l.link_type, l.follow, count(*) AS links
+FROM page_links l LEFT JOIN ({PAGE_DIR_LOOKUP_SQL}) s ON l.src_id = s.url_id
+GROUP BY 1, 2, 3
+"""

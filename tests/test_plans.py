@@ -21,7 +21,7 @@ BATCH_JOBS = [
     "pair_count_by_support", "shared_key_pairs", "item_projection_degree",
     "cooccurrence_top_neighbors", "item_frequency", "key_profile", "approx_key_profile",
     "approx_top_items", "scan_urlids_lines", "scan_content_lines", "item_recommendations",
-    "sampled_pair_count",
+    "sampled_pair_count", "fetches_by_depth", "link_types_by_dir",
 ]
 
 
