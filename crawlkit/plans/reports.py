@@ -27,6 +27,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlkit.functions.crawl import delay_bucket, page_delay
 from crawlkit.operators import crawl
 from crawlkit.operators.links import outbound_links_by_lookup
 from crawlkit.session import join_path
@@ -75,29 +76,53 @@ def resolve_report(report: str | int) -> str:
 
 
 class _Builder:
-    """Builds report DataFrames; directory reports share one persisted derivation of the
-    valid catalogue rows."""
+    """Builds report DataFrames. Directory reports share one persisted derivation of the
+    valid catalogue rows; the status and response-time reports share one small aggregate
+    of the fetch rows by (http_code, bucket), so the fetch table is scanned once for both."""
 
-    def __init__(self, tables: CrawlTables):
+    def __init__(self, tables: CrawlTables, share: bool = True):
         self.tables = tables
+        self.share = share
         self._dirs: DataFrame | None = None
+        self._fetch_groups: DataFrame | None = None
 
     def dirs(self) -> DataFrame:
         if self._dirs is None:
-            self._dirs = crawl.catalogue_dirs(self.tables.urlids).persist(StorageLevel.MEMORY_AND_DISK)
+            self._dirs = crawl.catalogue_dirs(self.tables.urlids)
+            if self.share:
+                self._dirs = self._dirs.persist(StorageLevel.MEMORY_AND_DISK)
         return self._dirs
 
+    def fetch_groups(self) -> DataFrame:
+        """(http_code, bucket, pages): fetch rows per status text and response bucket
+        (NULL bucket for rows missing a delay)."""
+        if self._fetch_groups is None:
+            fetches = self.tables.urlinfos
+            delay = page_delay("delay1_ms", "delay2_ms")
+            self._fetch_groups = fetches.groupBy(
+                "http_code", delay_bucket(delay).alias("bucket")
+            ).agg(F.count(F.lit(1)).alias("pages"))
+            if self.share:
+                self._fetch_groups = self._fetch_groups.persist(StorageLevel.MEMORY_AND_DISK)
+        return self._fetch_groups
+
     def release(self) -> None:
-        if self._dirs is not None:
-            self._dirs.unpersist()
-            self._dirs = None
+        for frame in (self._dirs, self._fetch_groups):
+            if frame is not None and self.share:
+                frame.unpersist()
+        self._dirs = self._fetch_groups = None
 
     def build(self, report: str) -> DataFrame:
         t = self.tables
         if report == "http_code":
-            return crawl.pages_by_http_code(t.urlinfos)
+            return self.fetch_groups().groupBy("http_code").agg(F.sum("pages").alias("pages"))
         if report == "response_time":
-            return crawl.pages_by_response_time(t.urlinfos)
+            return (
+                self.fetch_groups()
+                .where(F.col("bucket").isNotNull())
+                .groupBy("bucket")
+                .agg(F.sum("pages").alias("pages"))
+            )
         if report == "fd_time":
             return crawl.response_time_by_dirs(self.dirs(), t.urlinfos)
         if report == "fd_h1":
@@ -153,7 +178,7 @@ def run_one(spark: SparkSession, tables: CrawlTables, report: str | int, out_fol
     folder under ``out_folder``; fail if that folder exists."""
     name = resolve_report(report)
     folder = SINGLE_RUN_FOLDERS[name]
-    write_tsv(_Builder(tables).build(name), join_path(out_folder, folder))
+    write_tsv(_Builder(tables, share=False).build(name), join_path(out_folder, folder))
     return _read_all(spark, out_folder, {name: folder})
 
 
