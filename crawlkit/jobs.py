@@ -62,6 +62,10 @@ def slowest_pages_by_dir(spark: SparkSession, folder: str, k: int = 10) -> DataF
     return crawl.slowest_pages_by_dir(t.read_urlids(spark, folder), t.read_urlinfos(spark, folder), k)
 
 
+def slowest_distinct_pages_by_dir(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return crawl.slowest_distinct_pages_by_dir(t.read_urlids(spark, folder), t.read_urlinfos(spark, folder), k)
+
+
 def approx_distinct_pages_by_dir(spark: SparkSession, folder: str) -> DataFrame:
     return crawl.approx_distinct_pages_by_dir(t.read_urlids(spark, folder))
 

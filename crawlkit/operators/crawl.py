@@ -205,6 +205,24 @@ def slowest_pages_by_dir(urlids: DataFrame, urlinfos: DataFrame, k: int = 10) ->
     )
 
 
+def slowest_distinct_pages_by_dir(urlids: DataFrame, urlinfos: DataFrame, k: int = 10) -> DataFrame:
+    """(first_dir, rank, url_id, delay_ms): the k slowest pages of each directory, each
+    page once with the delay of its slowest fetch, by delay descending then url_id.
+
+    Pages are reduced to their slowest fetch before the join, so repeated fetches never
+    crowd a directory's list, and the rank filter runs as a partial top-k per task."""
+    if k < 1:
+        raise ValueError("k must be a positive integer")
+    slowest = fetch_delays(urlinfos).groupBy("url_id").agg(F.max("delay_ms").alias("delay_ms"))
+    pages = catalogue_dirs(urlids).distinct().join(slowest, "url_id")
+    order = Window.partitionBy("first_dir").orderBy(F.col("delay_ms").desc(), F.col("url_id").asc())
+    return (
+        pages.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select("first_dir", "rank", "url_id", "delay_ms")
+    )
+
+
 def approx_distinct_pages_by_dir(urlids: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """(first_dir, pages): HyperLogLog++ estimate of distinct page ids per directory."""
     return catalogue_dirs(urlids).groupBy("first_dir").agg(
@@ -453,3 +471,13 @@ SELECT depth, count(*) AS fetches, count(*) FILTER (WHERE (delay1_ms + delay2_ms
        CAST(sum((delay1_ms + delay2_ms) // 2) AS BIGINT) // count((delay1_ms + delay2_ms) // 2) AS avg_delay_ms
 FROM urlinfos GROUP BY depth
 """
+
+SLOWEST_DISTINCT_PAGES_BY_DIR_SQL = f"""
+SELECT first_dir, CAST(rank AS INTEGER) AS rank, url_id, delay_ms FROM (
+  SELECT c.first_dir, f.url_id, f.delay_ms,
+         row_number() OVER (PARTITION BY c.first_dir ORDER BY f.delay_ms DESC, f.url_id ASC) AS rank
+  FROM (SELECT DISTINCT url_id, first_dir FROM ({VALID_CATALOGUE_SQL})) c
+  JOIN (SELECT url_id, max(delay_ms) AS delay_ms FROM ({PAGE_DELAYS_SQL}) GROUP BY url_id) f
+    ON c.url_id = f.url_id)
+WHERE rank <= 10
+"""

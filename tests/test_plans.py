@@ -22,6 +22,7 @@ BATCH_JOBS = [
     "cooccurrence_top_neighbors", "item_frequency", "key_profile", "approx_key_profile",
     "approx_top_items", "scan_urlids_lines", "scan_content_lines", "item_recommendations",
     "sampled_pair_count", "fetches_by_depth", "link_types_by_dir",
+    "slowest_distinct_pages_by_dir",
 ]
 
 
