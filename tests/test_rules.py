@@ -209,7 +209,7 @@ def test_padded_ids_and_trailing_tabs_parse(spark):
     got = _rows(tx.scan_links_lines(_lines(spark, ["a\t1\t 7 \t8\r\t\t", "img\t0\t1\t-1\tmailto:x"])))
     assert got == [("a", "1", 7, 8, None), ("img", "0", 1, -1, "mailto:x")]
     info = _rows(tx.scan_urlinfos_lines(_lines(spark, ["9\tdeep\t7\t 200\t\t10\t11"])))
-    assert info == [(9, None, None, " 200", None, 10, 11, None)]
+    assert info == [(9, None, " 200", None, 10, 11, None)]
 
 
 def test_sampled_pair_count_is_exact_on_the_whole_input(incidence):
