@@ -19,7 +19,8 @@ def _lines(spark, lines):
     return spark.createDataFrame([(x,) for x in lines], "line string")
 
 
-# A five-page crawl sample: page, path, status, delays, tag types; all links start at 1.
+# A five-page crawl sample made up for the test: page, path, status, delays, tag types;
+# all links start at page 1.
 SAMPLE_URLIDS = [
     "1\thttp\twww.example.test\t/blog/",
     "2\thttp\twww.example.test\t/cuisine/123.html",
@@ -190,6 +191,7 @@ def test_pair_count_by_support_never_rises(incidence):
 
 
 def test_bad_lines(spark):
+    # Damaged lines below are made up for the test.
     with pytest.raises(Exception):
         tx.scan_urlinfos_lines(_lines(spark, ["1\t0\t7"])).collect()
     delay_x = _lines(spark, ["1\t0\t7\t200\t5\tx\t3\t0"])
@@ -206,6 +208,7 @@ def test_bad_lines(spark):
 
 
 def test_padded_ids_and_trailing_tabs_parse(spark):
+    # Padded, carriage-return and trailing-tab damage made up for the test.
     got = _rows(tx.scan_links_lines(_lines(spark, ["a\t1\t 7 \t8\r\t\t", "img\t0\t1\t-1\tmailto:x"])))
     assert got == [("a", "1", 7, 8, None), ("img", "0", 1, -1, "mailto:x")]
     info = _rows(tx.scan_urlinfos_lines(_lines(spark, ["9\tdeep\t7\t 200\t\t10\t11"])))
