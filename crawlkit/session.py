@@ -11,15 +11,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
     Iterative jobs cut their lineage there and jobs that need a place for intermediate
-    tables write under it. It must be on storage every executor can reach.
+    tables write under it. It must be on storage every executor can reach. Where the session
+    names none, a folder in the warehouse serves, which they share as well.
     """
     folder = spark.sparkContext.getCheckpointDir()
     if folder is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; set it to a folder on shared storage"
-            )
+            folder = join_path(spark.conf.get("spark.sql.warehouse.dir"), "crawlkit-checkpoints")
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
