@@ -10,7 +10,10 @@ pieces of that length; no task ever holds all pieces of a length.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -41,24 +44,53 @@ PIECES = "doc_id long, doc_tokens long, start long, length long, marks binary"
 class _WordIds(dict):
     """Little-endian 32-bit token ids of words, as bytes.
 
-    White space always ends a token, so a text's ids are those of its words in turn."""
+    White space always ends a token, so a text's ids are those of its words in turn. Words of Latin
+    letters and ASCII signs, nearly all there are, go straight to the merge ranks, where a byte
+    that UTF-8 lacks stands for the end of a word; any other word takes the tokenizer."""
+
+    END = b"\xff"
+    PLAIN = re.compile(r"[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017e]+")
+    # How the vocabulary splits words before merging.
+    SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 
     def __init__(self, path: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-
-    def of(self, texts: list[str]) -> Iterator[bytes]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list({w for words in split for w in words if w not in self})
-        encoded = self.tokenizer.encode_batch(new, add_special_tokens=False)
-        fresh = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, encoded, strict=True)}
-        room = max(0, CACHED_WORDS - len(self))
-        self.update(list(fresh.items())[:room])
-        for words in split:
-            yield b"".join([self[w] if w in self else fresh[w] for w in words])
+        with open(path, encoding="utf-8") as f:
+            layout = json.load(f)
+        if layout["model"].get("end_of_word_suffix") != "</w>":
+            raise ValueError(f"{path} is no BPE vocabulary with word ends")
+        # Printable stand-ins for bytes: the rest are counted on from 256.
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        rest = [b for b in range(256) if b not in shown]
+        byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(rest)}
+        special = {t["content"] for t in layout["added_tokens"]}
+        ranks = {
+            bytes(byte[c] for c in token.removesuffix("</w>")) + self.END * token.endswith("</w>"): i
+            for token, i in layout["model"]["vocab"].items() if token not in special
+        }
+        encoding = tiktoken.Encoding("words", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
+        self.encode = encoding._core_bpe.encode_single_piece
+
+    def _ids(self, word: str) -> bytes:
+        if self.PLAIN.fullmatch(word):
+            ids = [i for part in self.SPLIT.findall(word.lower()) for i in self.encode(part.encode() + self.END)]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._ids(word)
+        if len(self) < CACHED_WORDS:
+            self[word] = ids
+        return ids
+
+    def text(self, text: str) -> bytes:
+        return b"".join([self[w] for w in text.replace("\n", " ").split(" ")])
 
 
 def tokenized_pieces(
@@ -77,10 +109,9 @@ def tokenized_pieces(
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                texts = [t or "" for t in part.column(1).to_pylist()]
                 rows = []
-                for doc, ids in zip(part.column(0).to_pylist(), words.of(texts), strict=True):
-                    ids += end
+                for doc, text in zip(*(c.to_pylist() for c in part.columns), strict=True):
+                    ids = words.text(text or "") + end
                     n = len(ids) // 4
                     for start in range(0, n, window):
                         piece = memoryview(ids)[4 * start : 4 * (start + window)]
