@@ -103,22 +103,44 @@ def _paths(words: np.ndarray, common: np.ndarray, window: int) -> tuple[np.ndarr
     return _mix(path), _mix(prefix)
 
 
-def _spread(doc: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Documents of the rows (ordered by document), rows of each, places as differences."""
+def _pack_places(doc: np.ndarray, ids: np.ndarray, twins: np.ndarray, at: np.ndarray) -> tuple[int, int, bytes]:
+    """Places in documents as (documents, places, bytes). ``doc`` numbers the documents from 0 in
+    the order of rows; ``ids`` and ``twins`` are those of each row."""
     first = np.flatnonzero(np.diff(doc, prepend=-1))
     step = np.diff(at, prepend=0)
     step[first] = at[first]
-    return doc[first], np.diff(np.append(first, len(doc))), step.astype(np.uint32)
+    each = np.diff(np.append(first, len(doc)))
+    return len(first), len(at), _pack(ids[first], twins[first], each.astype(np.uint32), step.astype(np.uint32))
 
 
-def repeated_words(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def _unpack_places(docs: int, n: int, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """ids, twins and places of each row again."""
+    import zstandard
+
+    raw = zstandard.decompress(data) if data else b""
+    ids = np.frombuffer(raw, np.int64, docs)
+    twins = np.frombuffer(raw, np.uint32, docs, 8 * docs)
+    each = np.frombuffer(raw, np.uint32, docs, 12 * docs).astype(np.int64)
+    step = np.frombuffer(raw, np.uint32, n, 16 * docs).astype(np.int64)
+    total = np.cumsum(step)
+    first = np.cumsum(each) - each
+    return np.repeat(ids, each), np.repeat(twins, each), total - np.repeat(total[first] - step[first], each)
+
+
+def _bucket(ids: np.ndarray, buckets: int) -> np.ndarray:
+    return (_mix(ids.astype(np.int64).view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+
+
+def repeated_words(docs: DataFrame, window: int = WINDOW_WORDS) -> tuple[DataFrame, int]:
     """Where runs of ``window`` words start that also start in a document of smaller doc_id.
 
-    Returns doc_id (null ids as the largest long), twin (a hash of the text, as ids may repeat)
-    and places (packed 32-bit word numbers). Of a run repeated within the documents a task has at
-    hand only one is sent on, so a passage that very many documents share stays small."""
+    Returns packed places by bucket of documents, and the number of buckets. A document is known by
+    doc_id (null: the largest long) and a hash of its text, as ids may repeat. Of a run repeated
+    within the documents a task has at hand only one is sent on, so a passage that very many
+    documents share stays small."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     groups, common = _common_words(docs)
+    tasks = max(groups, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for c in _chunks(batches):
@@ -143,8 +165,7 @@ def repeated_words(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                 own = order[a:b]
                 cells = []
                 for part in (own[~decided[own]], own[decided[own]]):
-                    d, n, step = _spread(doc[part], place[part])
-                    cells += [len(d), len(part), _pack(c.ids[d], c.twins[d], n.astype(np.uint32), step)]
+                    cells += _pack_places(doc[part], c.ids[doc[part]], c.twins[doc[part]], place[part])
                 tails = path[own[~decided[own]]].view(np.uint8).reshape(-1, 8)[:, :7]
                 rows.append((int(group[own[0]]), np.ascontiguousarray(tails).tobytes(), *cells))
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
@@ -153,22 +174,9 @@ def repeated_words(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     types = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.binary()]
     packed = docs.mapInArrow(suffixes, "group long, paths binary, docs long, n long, open binary, decided_docs long, decided_n long, decided binary")
 
-    def unpack(docs_: int, n: int, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        import zstandard
-
-        raw = zstandard.decompress(data) if data else b""
-        ids = np.frombuffer(raw, np.int64, docs_)
-        twins = np.frombuffer(raw, np.uint32, docs_, 8 * docs_)
-        each = np.frombuffer(raw, np.uint32, docs_, 12 * docs_).astype(np.int64)
-        step = np.frombuffer(raw, np.uint32, n, 16 * docs_).astype(np.int64)
-        total = np.cumsum(step)
-        first = np.cumsum(each) - each
-        place = total - np.repeat(total[first] - step[first], each) if n else total
-        return np.repeat(ids, each), np.repeat(twins, each), place
-
-    def decide(rows: list[dict]) -> pa.RecordBatch:
-        """Repeats of one group, a row for each document."""
-        opened = [unpack(r["docs"], r["n"], r["open"]) for r in rows]
+    def decide(rows: list[dict]) -> Iterator[pa.RecordBatch]:
+        """Repeats of one group, a row for each bucket of documents."""
+        opened = [_unpack_places(r["docs"], r["n"], r["open"]) for r in rows]
         ids, twins, place = (np.concatenate(x) for x in zip(*opened, strict=True))
         path = np.zeros((len(ids), 8), np.uint8)
         path[:, :7] = np.frombuffer(b"".join(r["paths"] for r in rows), np.uint8).reshape(-1, 7)
@@ -178,16 +186,22 @@ def repeated_words(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         lowest = ids[order][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
         later = order[ids[order] > lowest]
         found = [(ids[later], twins[later], place[later])]
-        found += [unpack(r["decided_docs"], r["decided_n"], r["decided"]) for r in rows]
+        found += [_unpack_places(r["decided_docs"], r["decided_n"], r["decided"]) for r in rows]
         ids, twins, place = (np.concatenate(x) for x in zip(*found, strict=True))
-        order = np.lexsort((place, twins, ids))
-        ids, twins, place = ids[order], twins[order], place[order].astype(np.uint32)
-        first = np.flatnonzero((np.diff(ids, prepend=-1) != 0) | (np.diff(twins.astype(np.int64), prepend=-1) != 0)) if len(ids) else np.zeros(0, np.int64)
-        ends = np.append(first[1:], len(ids))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(ids[first]), pa.array(twins[first].astype(np.int64)), pa.array([place[a:b].tobytes() for a, b in zip(first, ends, strict=False)], pa.binary())],
-            names=["doc_id", "twin", "places"],
-        )
+        bucket = _bucket(ids, tasks)
+        order = np.lexsort((place, twins, ids, bucket))
+        ids, twins, place, bucket = ids[order], twins[order], place[order], bucket[order]
+        new = np.ones(len(ids), bool)
+        new[1:] = (ids[1:] != ids[:-1]) | (twins[1:] != twins[:-1])
+        doc = np.cumsum(new) - 1
+        first = np.flatnonzero(np.diff(bucket, prepend=-1))
+        out = [
+            (int(bucket[a]), *_pack_places(doc[a:b] - doc[a], ids[a:b], twins[a:b], place[a:b]))
+            for a, b in zip(first, np.append(first[1:], len(ids)), strict=False)
+        ]
+        if out:
+            columns = zip(zip(*out, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in columns], names=["bucket", "docs", "n", "data"])
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict] = []
@@ -195,17 +209,14 @@ def repeated_words(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
             for at in range(batch.num_rows):
                 row = {c: batch.column(c)[at].as_py() for c in names}
                 if held and row["group"] != held[0]["group"]:
-                    yield decide(held)
+                    yield from decide(held)
                     held = []
                 held.append(row)
         if held:
-            yield decide(held)
+            yield from decide(held)
 
-    tasks = max(groups, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return (
-        packed.repartition(tasks, "group").sortWithinPartitions("group")
-        .mapInArrow(repeats, "doc_id long, twin long, places binary")
-    )
+    found = packed.repartition(tasks, "group").sortWithinPartitions("group")
+    return found.mapInArrow(repeats, "bucket long, docs long, n long, data binary"), tasks
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -215,62 +226,69 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     doc_id; repeats are judged on the input. Returns doc_id, n_words, n_removed and kept, the
     remaining words joined by single spaces. A null text has no words. A null doc_id counts as
     later than all others; rows with equal ids take nothing from each other."""
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST))
-    found = repeated_words(docs, window).select("doc_id", "twin", F.col("places").alias("data"), F.lit(0).alias("kind"))
+    found, buckets = repeated_words(docs, window)
 
     def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
         from xxhash import xxh3_64_intdigest as digest
 
         for batch in batches:
+            ids = batch.column("doc_id").fill_null(_LAST).to_numpy(zero_copy_only=False)
             texts = [(t.as_py() or "").encode() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([digest(t) & 0xFFFFFFFF for t in texts], pa.int64()),
-                 pa.array([zstandard.compress(t, 1) for t in texts], pa.binary()),
-                 pa.array([2 if x else 1 for x in batch.column("no_id").to_pylist()], pa.int32())],
-                names=["doc_id", "twin", "data", "kind"],
+                [pa.array(_bucket(ids, buckets)), batch.column("doc_id"), pa.array([digest(t) & 0xFFFFFFFF for t in texts], pa.int64()),
+                 pa.array([zstandard.compress(t, 1) for t in texts], pa.binary())],
+                names=["bucket", "doc_id", "twin", "data"],
             )
 
-    texts = docs.select(key.alias("doc_id"), "text", F.col("doc_id").isNull().alias("no_id")).mapInArrow(
-        shrink, "doc_id long, twin long, data binary, kind int"
-    )
+    texts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(shrink, "bucket long, doc_id long, twin long, data binary")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Of each bucket first all places, then the texts."""
         import zstandard
 
-        owner, places = None, []
+        bucket, packed, places = None, [], {}
         for batch in batches:
             rows = []
-            for doc, twin, data, kind in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if (doc, twin) != owner:
-                    owner, places = (doc, twin), []
-                if kind == 0:
-                    places.append(np.frombuffer(data, np.uint32))
+            for own, docs_, n, doc, twin, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if own != bucket:
+                    bucket, packed, places = own, [], {}
+                if docs_ is not None:
+                    packed.append(_unpack_places(docs_, n, data))
                     continue
-                words = zstandard.decompress(data).split() if data else []
-                n_removed = 0
-                n_words = len(words)
-                if places:
+                if packed:
+                    places, packed = _by_document(packed), []
+                words = zstandard.decompress(data).split()
+                n_words, n_removed = len(words), 0
+                starts = places.get((_LAST if doc is None else doc, twin))
+                if starts is not None:
                     edge = np.zeros(n_words + 1, np.int64)
-                    starts = np.unique(np.concatenate(places)).astype(np.int64)
                     edge[starts] += 1
-                    np.subtract.at(edge, starts + window, 1)
-                    covered = np.cumsum(edge[:-1]) > 0
-                    n_removed = int(covered.sum())
-                    words = [words[i] for i in np.flatnonzero(~covered)]
-                rows.append((None if kind == 2 else doc, n_words, n_removed, b" ".join(words).decode()))
+                    edge[starts + window] -= 1
+                    kept = np.flatnonzero(np.cumsum(edge[:-1]) == 0)
+                    n_removed, words = n_words - len(kept), [words[i] for i in kept]
+                rows.append((doc, n_words, n_removed, b" ".join(words).decode()))
             if rows:
                 columns = zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.string()), strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in columns], names=["doc_id", "n_words", "n_removed", "kept"])
 
-    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        texts.unionByName(found).repartition(n, "doc_id").sortWithinPartitions("doc_id", "twin", "kind")
-        .select("doc_id", "twin", "data", "kind")
+        texts.unionByName(found, allowMissingColumns=True).repartition(buckets, "bucket")
+        .sortWithinPartitions("bucket", F.desc_nulls_last("docs")).select("bucket", "docs", "n", "doc_id", "twin", "data")
         .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
     )
 
 
+def _by_document(packed: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> dict[tuple[int, int], np.ndarray]:
+    """Places of each document (id, twin)."""
+    ids, twins, place = (np.concatenate(x) for x in zip(*packed, strict=True))
+    order = np.lexsort((place, twins, ids))
+    ids, twins, place = ids[order], twins[order], place[order]
+    first = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (twins[1:] != twins[:-1])))
+    keys = zip(ids[first].tolist(), twins[first].tolist(), strict=True)
+    return dict(zip(keys, np.split(place, first[1:]), strict=True))
+
+
 def remove_repeats_query(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of all documents of ``folder``, as a checksum."""
     left = remove_repeats(read_table(spark, folder, "documents"))
