@@ -65,15 +65,18 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("output")
     run.add_argument("report")
     run.add_argument("--format", choices=("parquet", "text"), default="parquet")
-    proj = commands.add_parser("projection", help="count kept co-occurrence pairs")
+    proj = commands.add_parser("projection", help="count kept co-occurrence pairs, or write them")
     proj.add_argument("input")
     proj.add_argument("support", type=int)
     proj.add_argument("--format", choices=("parquet", "text"), default="parquet")
+    proj.add_argument("--output", help="new folder for the pairs, as tab-separated text")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"crawlkit-{args.command}").getOrCreate()
     if args.command == "crawl-report":
         crawl_report(spark, args.input, args.output, args.report, args.format)
+    elif args.output:
+        print(projection.write_pairs(spark, args.input, args.output, args.support, args.format).count())
     else:
         row = projection.project(spark, args.input, args.support, args.format).first()
         print(row["pairs"])

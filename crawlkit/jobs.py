@@ -283,3 +283,11 @@ def sampled_pair_count(
     spark: SparkSession, folder: str, support: int = 2, fraction: float = 0.1
 ) -> DataFrame:
     return recommend.sampled_pair_count(t.read_incidence(spark, folder), support, fraction)
+
+
+def write_cooccurrence_pairs(
+    spark: SparkSession, folder: str, support: int = 2, out_folder: str | None = None
+) -> DataFrame:
+    """Write the projected pairs as text and read them back."""
+    out = out_folder or new_run_dir(spark, "pairs")
+    return projection.write_pairs(spark, join_path(folder, "incidence.parquet"), out, support)

@@ -26,11 +26,8 @@ from crawlkit.operators import graph
 
 # Distinct items per key above which a key's pairs are spread over several tasks.
 SPLIT_ITEMS = 1024
-# At most this many of the largest keys are split; the list is broadcast, so its size is
-# bounded by this constant. Keys beyond it are still paired in full, only not split.
-MAX_SPLIT_KEYS = 10000
-# Relative standard deviation of the distinct-key sketch.
-DISTINCT_RSD = 0.01
+# Registers of the distinct-key sketch, as a power of two: about 1% standard error.
+DISTINCT_LOG_REGISTERS = 14
 
 
 def _check_support(support: int) -> int:
@@ -49,14 +46,10 @@ def key_item_rows(incidence: DataFrame, distinct: bool = False) -> DataFrame:
 
 
 def _split_keys(key_items: DataFrame, split_items: int) -> DataFrame:
-    """(key, splits) for the largest keys with more than ``split_items`` items, at most
-    MAX_SPLIT_KEYS rows."""
+    """(key, splits) for every key with more than ``split_items`` items."""
     sizes = key_items.groupBy("key").agg(F.count(F.lit(1)).alias("items"))
-    return (
-        sizes.where(F.col("items") > split_items)
-        .orderBy(F.col("items").desc(), F.col("key"))
-        .limit(MAX_SPLIT_KEYS)
-        .select("key", F.ceil(F.col("items") / F.lit(split_items)).cast("int").alias("splits"))
+    return sizes.where(F.col("items") > split_items).select(
+        "key", F.ceil(F.col("items") / F.lit(split_items)).cast("int").alias("splits")
     )
 
 
@@ -65,7 +58,7 @@ def pair_weights(key_items: DataFrame, split_items: int | None = None) -> DataFr
     weight = sum over keys of n(key, a) x n(key, b); no support cut. Keys with more than
     ``split_items`` (default SPLIT_ITEMS) distinct items are split."""
     split_items = SPLIT_ITEMS if split_items is None else split_items
-    splits = F.broadcast(_split_keys(key_items, split_items))
+    splits = _split_keys(key_items, split_items)
     sized = key_items.join(splits, "key", "left").withColumn(
         "splits", F.coalesce("splits", F.lit(1))
     )
@@ -186,12 +179,12 @@ def key_profile(incidence: DataFrame) -> DataFrame:
     )
 
 
-def approx_key_profile(incidence: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """(row_count, distinct_keys): exact row count and a HyperLogLog++ estimate of the
+def approx_key_profile(incidence: DataFrame, log_registers: int = DISTINCT_LOG_REGISTERS) -> DataFrame:
+    """(row_count, distinct_keys): exact row count and a HyperLogLog estimate of the
     distinct keys, merged from per-task sketches."""
     return incidence.agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.approx_count_distinct("key", rsd).cast("double").alias("distinct_keys"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("key", log_registers)).cast("double").alias("distinct_keys"),
     )
 
 

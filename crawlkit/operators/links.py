@@ -9,9 +9,8 @@ Link targets are very skewed: the home page and off-site links (dst_id -1) each
 large share of all rows. The source end is resolved first, and rows are then counted per
 (source directory, target id) with a map-side partial aggregate, so at most one row per
 source directory reaches the target join for any target id, however hot. Sources can be
-skewed too (hub pages with very many links): adaptive execution splits the oversized
-partitions of the source join, or, on request, the heaviest sources go through a broadcast
-of their few lookup rows (``crawlkit.operators.joins``).
+skewed too (hub pages with very many links): given a stored lookup table, adaptive execution
+splits the oversized partitions of the source join.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from pyspark.sql import functions as F
 
 from crawlkit.functions.crawl import EXTERNAL_DIR, UNKNOWN_DIR
 from crawlkit.operators import graph
-from crawlkit.operators.joins import lookup_join
 from crawlkit.operators.crawl import PAGE_DIR_LOOKUP_SQL, page_dir_lookup
 
 
@@ -30,25 +28,19 @@ def _directory_flows(
     lookup: DataFrame,
     src_default: str | None,
     dst_default: str | None,
-    split_hot_sources: bool = False,
 ) -> DataFrame:
     """(src_dir, dst_dir, links) over all link rows. An end without a directory takes its
     default label, or drops the row when the default is None.
 
-    A hub page may be the source of a large share of all links. By default the source join
-    is a plain equi-join and adaptive execution splits an oversized partition of the link
-    side (skew-join handling, on by default); ``split_hot_sources`` instead sends the
-    heaviest sources through a broadcast of their lookup rows, at the price of an extra
-    pass over the links."""
+    A hub page may be the source of a large share of all links. Adaptive execution splits its
+    partition when ``lookup`` is a stored table; it can't on top of an aggregate, so jobs
+    write the lookup first."""
     src_lookup = lookup.select(F.col("url_id").alias("src_id"), F.col("first_dir").alias("src_dir"))
     dst_lookup = lookup.select(F.col("url_id").alias("dst_id"), F.col("first_dir").alias("dst_dir"))
 
     how_src = "inner" if src_default is None else "left"
     edges = links.select("src_id", "dst_id")
-    if split_hot_sources:
-        by_src = lookup_join(edges, src_lookup, "src_id", how_src)
-    else:
-        by_src = edges.join(src_lookup, "src_id", how_src)
+    by_src = edges.join(src_lookup, "src_id", how_src)
     if src_default is not None:
         by_src = by_src.withColumn("src_dir", F.coalesce("src_dir", F.lit(src_default)))
     per_target = by_src.groupBy("src_dir", "dst_id").agg(F.count(F.lit(1)).alias("links"))
@@ -60,16 +52,16 @@ def _directory_flows(
     return resolved.groupBy("src_dir", "dst_dir").agg(F.sum("links").alias("links"))
 
 
-def outbound_links_by_dir(urlids: DataFrame, links: DataFrame, split_hot_sources: bool = False) -> DataFrame:
+def outbound_links_by_dir(urlids: DataFrame, links: DataFrame) -> DataFrame:
     """(src_dir, dst_dir, links): link rows from each source directory ('unknown' when the
     source is not catalogued) to each target directory ('external' for off-site, missing
     or uncatalogued targets). Every row counts; links sums to the link row count."""
-    return outbound_links_by_lookup(page_dir_lookup(urlids), links, split_hot_sources)
+    return outbound_links_by_lookup(page_dir_lookup(urlids), links)
 
 
-def outbound_links_by_lookup(lookup: DataFrame, links: DataFrame, split_hot_sources: bool = False) -> DataFrame:
+def outbound_links_by_lookup(lookup: DataFrame, links: DataFrame) -> DataFrame:
     """outbound_links_by_dir with a precomputed page directory lookup (url_id, first_dir)."""
-    return _directory_flows(links, lookup, UNKNOWN_DIR, EXTERNAL_DIR, split_hot_sources)
+    return _directory_flows(links, lookup, UNKNOWN_DIR, EXTERNAL_DIR)
 
 
 def inbound_links_by_dir(urlids: DataFrame, links: DataFrame) -> DataFrame:

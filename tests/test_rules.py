@@ -19,31 +19,28 @@ def _lines(spark, lines):
     return spark.createDataFrame([(x,) for x in lines], "line string")
 
 
-# A five-page crawl sample made up for the test: page, path, status, delays, tag types;
-# all links start at page 1.
+# A garden shop made up for the test. Page 12's path has no second slash, page 99 is fetched,
+# tagged and linking but not catalogued, and page 77 is only linked to.
 SAMPLE_URLIDS = [
-    "1\thttp\twww.example.test\t/blog/",
-    "2\thttp\twww.example.test\t/cuisine/123.html",
-    "3\thttp\tblog.example.test\t/blog/",
-    "4\thttp\twww.example.test\t/cuisine/234.html",
-    "5\tmailto\twww.example.test\t/mail/",
+    "10\thttps\tshop.garden.test\t/Seeds/tomato",
+    "11\thttps\tshop.garden.test\t/seeds/",
+    "12\thttps\tshop.garden.test\t/tools",
+    "13\thttps\tshop.garden.test\t/tools/spade?size=2",
 ]
 SAMPLE_URLINFOS = [
-    "1\t0\t7\t200\t91084\t2330\t2330\t0",
-    "2\t1\t7\t200\t64212\t202\t202\t0",
-    "3\t1\t7\t301\t232\t403\t403\t0",
-    "4\t1\t7\t302\t214\t151\t151\t0",
-    "5\t1\t7\t200\t74215\t620\t620\t0",
+    "10\t2\t31\t404\t10\t1500\t700\t0",
+    "11\t1\t31\t200\t20\t600\t601\t1",
+    "12\t1\t31\t200\t30\t90\t15\t0",
+    "13\t3\t31\t404\t40\t500\t501\t0",
+    "99\t3\t31\t503\t50\t5\t5\t0",
 ]
 SAMPLE_CONTENT = [
-    "1\t1\t11\ttitle", "1\t2\t12\theading",
-    "2\t2\t13\ta", "2\t2\t14\tb", "2\t2\t15\tc",
-    "3\t1\t16\tx", "3\t2\t17\ty", "3\t3\t18\tz",
-    "4\t3\t19\tp", "4\t3\t20\tq",
+    "10\t2\t5\tTomato", "12\t1\t6\tTools", "12\t3\t7\tRakes",
+    "13\t2\t8\tSpade", "13\t2\t9\tSpades", "99\t2\t4\tGone",
 ]
 SAMPLE_LINKS = [
-    f"a\t1\t1\t{dst}\t{'http://elsewhere.test/' if dst == -1 else ''}"
-    for dst in (-1, 5, 6, -1, 8, 1, -1, 1, 10, 11)
+    "a\t1\t10\t13\t", "a\t0\t10\t12\t", "img\t1\t13\t-1\thttps://pictures.test/spade.png",
+    "a\t1\t13\t77\t", "a\t1\t13\t13\t", "a\t1\t99\t10\t",
 ]
 
 
@@ -58,7 +55,7 @@ def sample(spark):
 
 
 def test_sample_http_codes(sample):
-    assert _rows(crawl.pages_by_http_code(sample["urlinfos"])) == [("200", 3), ("301", 1), ("302", 1)]
+    assert _rows(crawl.pages_by_http_code(sample["urlinfos"])) == [("200", 2), ("404", 2), ("503", 1)]
 
 
 def test_sample_response_buckets(sample):
@@ -67,27 +64,35 @@ def test_sample_response_buckets(sample):
 
 def test_sample_directories(sample):
     got = _rows(crawl.url_first_dir(sample["urlids"]))
-    assert got == [(1, "/blog/"), (2, "/cuisine/"), (3, "/blog/"), (4, "/cuisine/"), (5, "/mail/")]
+    assert got == [(10, "/seeds/"), (11, "/seeds/"), (12, "/tools"), (13, "/tools/")]
 
 
 def test_sample_response_time_by_dir(sample):
     got = _rows(crawl.response_time_by_dir(sample["urlids"], sample["urlinfos"]))
-    assert got == [("/blog/", 1366), ("/cuisine/", 176), ("/mail/", 620)]
+    assert got == [("/seeds/", 850), ("/tools", 52), ("/tools/", 500)]
 
 
 def test_sample_h1_ratio(sample):
-    assert _rows(crawl.h1_ratio_by_dir(sample["urlids"], sample["content"])) == [("/blog/", 1.0), ("/cuisine/", 0.5)]
+    assert _rows(crawl.h1_ratio_by_dir(sample["urlids"], sample["content"])) == [("/seeds/", 0.5), ("/tools/", 1.0)]
 
 
 def test_sample_link_reports(sample):
     u, lk = sample["urlids"], sample["links"]
-    assert _rows(links.outbound_links_by_dir(u, lk)) == [
-        ("/blog/", "/blog/", 2), ("/blog/", "/mail/", 1), ("/blog/", "external", 7)]
-    assert _rows(links.inbound_links_by_dir(u, lk)) == [
-        ("/blog/", "/blog/", 2), ("/mail/", "/blog/", 1), ("external", "/blog/", 7)]
-    assert _rows(links.internal_links_by_dir(u, lk)) == [("/blog/", "/blog/", 2), ("/blog/", "/mail/", 1)]
+    flows = [("/seeds/", "/tools", 1), ("/seeds/", "/tools/", 1), ("/tools/", "/tools/", 1)]
+    assert _rows(links.internal_links_by_dir(u, lk)) == flows
+    flows += [("/tools/", "external", 2), ("unknown", "/seeds/", 1)]
+    assert _rows(links.outbound_links_by_dir(u, lk)) == flows
+    assert _rows(links.inbound_links_by_dir(u, lk)) == sorted(
+        (b, a.replace("unknown", "external"), n) for a, b, n in flows)
     maps = {r.src_dir: dict(r.targets) for r in links.outbound_link_map_by_dir(u, lk).collect()}
-    assert maps == {"/blog/": {"/blog/": 2, "/mail/": 1, "external": 7}}
+    assert maps == {"/seeds/": {"/tools": 1, "/tools/": 1}, "/tools/": {"/tools/": 1, "external": 2}, "unknown": {"/seeds/": 1}}
+
+
+def test_a_last_field_of_a_carriage_return_is_kept(spark):
+    assert _rows(tx.scan_urlids_lines(_lines(spark, ["5\thttp\thost\t\r", "6\thttp\thost\t/a\t\t"]))) == [
+        (5, "http", "host", "\r"), (6, "http", "host", "/a")]
+    assert _rows(tx.scan_content_lines(_lines(spark, ["5\t2\t7\t\r"]))) == [(5, 2, 7, "\r")]
+    assert _rows(tx.scan_links_lines(_lines(spark, ["a\t1\t5\t-1\t\r"]))) == [("a", "1", 5, -1, "\r")]
 
 
 @pytest.mark.parametrize(
@@ -229,27 +234,3 @@ def test_key_sample_keeps_whole_keys(spark):
     sample = sample_keys(df, 0.3)
     sizes = {r.key: r.n for r in sample.groupBy("key").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert sizes and all(n == 20 for n in sizes.values())
-
-
-def test_lookup_join_with_hot_keys_matches_plain_join(spark):
-    from crawlkit.operators.joins import lookup_join
-
-    # Key 1 holds most rows; key 3 has no lookup row; one row has a NULL key.
-    rows = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 0), (3, 1), (None, 2)], "k bigint, v bigint")
-    lookup = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, d string")
-    for how in ("left", "inner"):
-        want = _rows(rows.join(lookup, "k", how))
-        assert _rows(lookup_join(rows, lookup, "k", how, min_rows=10)) == want
-        assert _rows(lookup_join(rows, lookup, "k", how, min_rows=10, max_keys=0)) == want
-
-
-def test_link_flows_with_hot_sources(spark, monkeypatch):
-    from crawlkit.operators import joins
-
-    urlids = spark.createDataFrame([(1, "/a/"), (2, "/b/"), (3, "/b/x")], "url_id bigint, path string")
-    rows = [(1, d) for d in (2, 3, -1, 9, None)] * 20 + [(2, 1), (7, 2)]
-    page_links = spark.createDataFrame(rows, "src_id bigint, dst_id bigint")
-    want = _rows(links.outbound_links_by_dir(urlids, page_links))
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
-    assert _rows(links.outbound_links_by_dir(urlids, page_links, split_hot_sources=True)) == want
-    assert sum(r[2] for r in want) == page_links.count()
