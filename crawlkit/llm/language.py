@@ -48,6 +48,7 @@ class Model:
         self.languages, self.pieces = languages, pieces
         smooth = counts + SMOOTHING
         self.chances = smooth / smooth.sum(0)
+        self.rows = self.chances.tolist()  # for so few languages plain numbers are faster
         self.longest = max(map(len, pieces), default=1)
 
     def word(self, word: str) -> np.ndarray:
@@ -56,15 +57,15 @@ class Model:
         total = np.zeros(len(self.languages))
         for at in range(0, len(text), LONGEST):
             part = text[at : at + LONGEST]
-            forward = [np.ones(len(self.languages))]
+            forward = [[1.0] * len(self.languages)]
             for end in range(1, len(part) + 1):
-                here = forward[end - 1] * UNKNOWN
+                here = [f * UNKNOWN for f in forward[end - 1]]
                 for begin in range(max(0, end - self.longest), end):
                     piece = self.pieces.get(part[begin:end])
                     if piece is not None:
-                        here = here + forward[begin] * self.chances[piece]
+                        here = [h + f * c for h, f, c in zip(here, forward[begin], self.rows[piece], strict=True)]
                 forward.append(here)
-            total += np.log(forward[-1].clip(1e-300))
+            total += np.log(np.maximum(forward[-1], 1e-300))
         return total
 
 
