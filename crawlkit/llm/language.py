@@ -10,8 +10,10 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +25,12 @@ from crawlkit.sources.tables import read_table
 LABELLED_TEXTS = 20_000
 #: Added to every count, and the probability of a character that no piece covers.
 SMOOTHING, UNKNOWN = 0.1, 1e-7
-#: Letters of a word scored at once; longer words are scored in parts.
-LONGEST = 48
-#: Words whose scores a Python worker keeps.
-CACHED_WORDS = 400_000
+#: Letters of a word scored at once; longer words are scored in parts. With the probability above
+#: their product stays in the range of a double.
+LONGEST = 40
+#: Words whose scores a Python worker keeps, different words scored side by side, and words of
+#: texts that are held before they are scored.
+CACHED_WORDS, SIDE_BY_SIDE, WORDS_HELD = 400_000, 20_000, 500_000
 UNDETERMINED = "und"
 
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -48,50 +52,82 @@ class Model:
         self.languages, self.pieces = languages, pieces
         smooth = counts + SMOOTHING
         self.chances = smooth / smooth.sum(0)
-        self.rows = self.chances.tolist()  # for so few languages plain numbers are faster
-        self.longest = max(map(len, pieces), default=1)
-
-    def word(self, word: str) -> np.ndarray:
-        """Log probability of a word in each language."""
-        text = f" {word}"
-        total = np.zeros(len(self.languages))
-        for at in range(0, len(text), LONGEST):
-            part = text[at : at + LONGEST]
-            forward = [[1.0] * len(self.languages)]
-            for end in range(1, len(part) + 1):
-                here = [f * UNKNOWN for f in forward[end - 1]]
-                for begin in range(max(0, end - self.longest), end):
-                    piece = self.pieces.get(part[begin:end])
-                    if piece is not None:
-                        here = [h + f * c for h, f, c in zip(here, forward[begin], self.rows[piece], strict=True)]
-                forward.append(here)
-            total += np.log(np.maximum(forward[-1], 1e-300))
-        return total
 
 
 class _Scorer:
+    """Scores texts, and keeps the scores of words it has seen."""
+
     def __init__(self, model: Model):
-        self.model, self.known = model, {}
-        self.scores = np.zeros((CACHED_WORDS, len(model.languages)))
-
-    def text(self, text: str | None) -> tuple[str, float]:
-        words = LETTERS.findall((text or "").lower())
-        if not words or not self.model.languages:
-            return UNDETERMINED, 0.0
-        total, found = np.zeros(len(self.model.languages)), []
-        for word in words:
-            at = self.known.get(word)
-            if at is None:
-                score = self.model.word(word)
-                if len(self.known) == CACHED_WORDS:
-                    total += score
-                    continue
-                at = self.known[word] = len(self.known)
-                self.scores[at] = score
-            found.append(at)
-        total += self.scores[found].sum(0)
-        best = int(total.argmax())
-        return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
+        self.model = model
+        self.finder = ahocorasick.Automaton()
+        for piece, row in model.pieces.items():
+            self.finder.add_word(piece, row)
+        self.sizes = np.fromiter(map(len, model.pieces), np.int64, len(model.pieces))
+        self.finder.make_automaton()
+        self.known: dict[str, int] = {}
+        self.scores = np.zeros((0, len(model.languages)))
+
+    def words(self, words: list[str]) -> np.ndarray:
+        """Log probability of each word (rows) in each language: the forward algorithm for all of
+        them side by side, one character of every word at a time."""
+        parts, owner = [], []
+        for i, word in enumerate(words):
+            text = f" {word}"
+            for at in range(0, len(text), LONGEST):
+                parts.append(text[at : at + LONGEST])
+                owner.append(i)
+        # A line break stands before each part; no piece holds one.
+        joined = "\n" + "\n".join(parts)
+        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+        starts = np.concatenate([[0], np.cumsum(lengths[:-1] + 1)])
+        found = np.fromiter(chain.from_iterable(self.finder.iter(joined)), np.int64).reshape(-1, 2)
+        depth = (found[:, 0] - np.repeat(starts, lengths + 1)[found[:, 0]]).astype(np.int8)
+        order = np.argsort(depth, kind="stable")
+        ends, rows = found[order].T
+        bounds = np.searchsorted(depth[order], np.arange(LONGEST + 2))
+        forward = np.ones((len(joined), len(self.model.languages)))
+        for d in range(1, int(lengths.max()) + 1):
+            here = starts[lengths >= d] + d
+            forward[here] = forward[here - 1] * UNKNOWN
+            end, row = ends[bounds[d] : bounds[d + 1]], rows[bounds[d] : bounds[d + 1]]
+            if len(end):
+                first = np.flatnonzero(np.diff(end, prepend=-1))
+                forward[end[first]] += np.add.reduceat(forward[end - self.sizes[row]] * self.model.chances[row], first)
+        total = np.zeros((len(words), len(self.model.languages)))
+        np.add.at(total, np.array(owner), np.log(forward[starts + lengths]))
+        return total
+
+    def _learn(self, texts: list[list[str]]) -> None:
+        new = set().union(*texts).difference(self.known)
+        if self.known and len(self.known) + len(new) > CACHED_WORDS:
+            self.known, self.scores = {}, self.scores[:0]
+            new = set().union(*texts)
+        words = sorted(new)
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
+        blocks = [self.words(words[i : i + SIDE_BY_SIDE]) for i in range(0, len(words), SIDE_BY_SIDE)]
+        self.scores = np.concatenate([self.scores, *blocks])
+
+    def _judge(self, texts: list[list[str]]) -> Iterator[tuple[str, float]]:
+        self._learn(texts)
+        for words in texts:
+            if not words:
+                yield UNDETERMINED, 0.0
+                continue
+            rows = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+            total = self.scores[rows].sum(0)
+            best = int(total.argmax())
+            yield self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
+
+    def texts(self, texts: Iterable[str | None]) -> Iterator[tuple[str, float]]:
+        """Language and score of each text."""
+        held, n = [], 0
+        for text in texts:
+            held.append(LETTERS.findall((text or "").lower()) if self.model.languages else [])
+            n += len(held[-1])
+            if n >= WORDS_HELD:
+                yield from self._judge(held)
+                held, n = [], 0
+        yield from self._judge(held)
 
 
 def learn_languages(labelled: DataFrame, pieces_path: str, most_texts: int = LABELLED_TEXTS) -> Model:
@@ -137,7 +173,7 @@ def predict_language(docs: DataFrame, model: Model) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _Scorer(model)
         for batch in batches:
-            found = [scorer.text(t.as_py()) for t in batch.column("text")]
+            found = list(scorer.texts(t.as_py() for t in batch.column("text")))
             kept = batch.drop_columns(["text"])
             yield pa.RecordBatch.from_arrays(
                 [*kept.columns, pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())],
