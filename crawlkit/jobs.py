@@ -280,7 +280,7 @@ def item_recommendations(spark: SparkSession, folder: str, n: int = 10, support:
 
 
 def sampled_pair_count(
-    spark: SparkSession, folder: str, support: int = 2, fraction: float = 0.1
+    spark: SparkSession, folder: str, support: int = 2, fraction: float = 0.5
 ) -> DataFrame:
     return recommend.sampled_pair_count(t.read_incidence(spark, folder), support, fraction)
 

@@ -53,10 +53,10 @@ def _split_keys(key_items: DataFrame, split_items: int) -> DataFrame:
     )
 
 
-def pair_weights(key_items: DataFrame, split_items: int | None = None) -> DataFrame:
-    """(item_a, item_b, weight) for every pair of items sharing a key, item_a < item_b,
-    weight = sum over keys of n(key, a) x n(key, b); no support cut. Keys with more than
-    ``split_items`` (default SPLIT_ITEMS) distinct items are split."""
+def pairs_by_key(key_items: DataFrame, split_items: int | None = None) -> DataFrame:
+    """(item_a, item_b, weight) for every key and pair of its items, item_a < item_b,
+    weight = n(key, a) x n(key, b). Keys with more than ``split_items`` (default SPLIT_ITEMS)
+    distinct items are split."""
     split_items = SPLIT_ITEMS if split_items is None else split_items
     splits = _split_keys(key_items, split_items)
     sized = key_items.join(splits, "key", "left").withColumn(
@@ -85,7 +85,13 @@ def pair_weights(key_items: DataFrame, split_items: int | None = None) -> DataFr
         & (left.col_bucket == right.col_bucket)
         & (left.item_a < right.item_b),
     )
-    return joined.groupBy("item_a", "item_b").agg(F.sum(F.col("n_a") * F.col("n_b")).alias("weight"))
+    return joined.select("item_a", "item_b", (F.col("n_a") * F.col("n_b")).alias("weight"))
+
+
+def pair_weights(key_items: DataFrame, split_items: int | None = None) -> DataFrame:
+    """(item_a, item_b, weight) for every pair of items sharing a key, item_a < item_b, with the
+    weights of ``pairs_by_key`` summed over keys; no support cut."""
+    return pairs_by_key(key_items, split_items).groupBy("item_a", "item_b").agg(F.sum("weight").alias("weight"))
 
 
 def cooccurrence_pairs(incidence: DataFrame, support: int = 2, split_items: int | None = None) -> DataFrame:

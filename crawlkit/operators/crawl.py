@@ -13,7 +13,7 @@ holds most pages never lands in one task as raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlkit.functions.crawl import (
@@ -307,8 +307,8 @@ def crawl_integrity_report(
 ) -> DataFrame:
     """(check, rows): eight counts of rows that break the joins between the crawl tables.
 
-    Each table is scanned once for its checks; lookups against the catalogue are anti-joins
-    with the distinct valid ids."""
+    Each table is scanned once for its checks. Its rows are counted per page id before they are
+    looked up among the valid ids, so a page with very many rows costs that join one row."""
     known = catalogue_dirs(urlids).select("url_id").distinct().withColumn("known", F.lit(True))
     valid = is_valid_catalogue_row("url_id", "path")
 
@@ -319,11 +319,16 @@ def crawl_integrity_report(
         .agg(F.count(F.lit(1)).alias("n"))
         .agg(F.count_if(F.col("n") >= 2).alias("catalogue_repeated_ids"))
     )
-    fetch = urlinfos.join(known, "url_id", "left").agg(
-        F.count_if(F.col("known").isNull()).alias("fetch_rows_uncatalogued"),
-        F.count_if(F.col("delay1_ms").isNull() | F.col("delay2_ms").isNull()).alias(
-            "fetch_rows_null_delay"
-        ),
+    rows = F.count(F.lit(1)).alias("n")
+    zero = F.lit(0).cast("bigint")
+
+    def unknown(name: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("n"))), zero).alias(name)
+
+    no_delay = F.count_if(F.col("delay1_ms").isNull() | F.col("delay2_ms").isNull()).alias("no_delay")
+    fetch = urlinfos.groupBy("url_id").agg(rows, no_delay).join(known, "url_id", "left").agg(
+        unknown("fetch_rows_uncatalogued"),
+        F.coalesce(F.sum("no_delay"), zero).alias("fetch_rows_null_delay"),
     )
     # Every row minus the distinct rows; distinct() compares whole rows, NULLs equal.
     repeated_fetch = (
@@ -331,12 +336,14 @@ def crawl_integrity_report(
         .agg(F.count(F.lit(1)).alias("n"))
         .agg(F.sum(F.col("n") - 1).alias("fetch_rows_repeated"))
     )
-    tags = content.join(known, "url_id", "left").agg(
-        F.count_if(F.col("known").isNull()).alias("tag_rows_uncatalogued")
+    tags = content.groupBy("url_id").agg(rows).join(known, "url_id", "left").agg(
+        unknown("tag_rows_uncatalogued")
     )
-    link_checks = links.join(known.withColumnRenamed("url_id", "src_id"), "src_id", "left").agg(
-        F.count_if(F.col("known").isNull()).alias("link_rows_unknown_source"),
-        F.count_if(F.col("dst_id").isNull()).alias("link_rows_null_target"),
+    no_target = F.count_if(F.col("dst_id").isNull()).alias("no_target")
+    sources = links.groupBy(F.col("src_id").alias("url_id")).agg(rows, no_target)
+    link_checks = sources.join(known, "url_id", "left").agg(
+        unknown("link_rows_unknown_source"),
+        F.coalesce(F.sum("no_target"), zero).alias("link_rows_null_target"),
     )
     parts = []
     for frame in (catalogue, repeated_ids, fetch, repeated_fetch, tags, link_checks):

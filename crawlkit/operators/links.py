@@ -9,8 +9,8 @@ Link targets are very skewed: the home page and off-site links (dst_id -1) each
 large share of all rows. The source end is resolved first, and rows are then counted per
 (source directory, target id) with a map-side partial aggregate, so at most one row per
 source directory reaches the target join for any target id, however hot. Sources can be
-skewed too (hub pages with very many links): given a stored lookup table, adaptive execution
-splits the oversized partitions of the source join.
+skewed too (hub pages with very many links): the lookup is written to the shared folder first,
+so that adaptive execution can split the oversized partitions of the source join.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from crawlkit.functions.crawl import EXTERNAL_DIR, UNKNOWN_DIR
 from crawlkit.operators import graph
 from crawlkit.operators.crawl import PAGE_DIR_LOOKUP_SQL, page_dir_lookup
+from crawlkit.session import stored
 
 
 def _directory_flows(
@@ -33,8 +34,8 @@ def _directory_flows(
     default label, or drops the row when the default is None.
 
     A hub page may be the source of a large share of all links. Adaptive execution splits its
-    partition when ``lookup`` is a stored table; it can't on top of an aggregate, so jobs
-    write the lookup first."""
+    partition because ``lookup`` is stored first; it can't on top of an aggregate."""
+    lookup = stored(lookup, "page-dirs")
     src_lookup = lookup.select(F.col("url_id").alias("src_id"), F.col("first_dir").alias("src_dir"))
     dst_lookup = lookup.select(F.col("url_id").alias("dst_id"), F.col("first_dir").alias("dst_dir"))
 

@@ -1,16 +1,14 @@
 """Item recommendations and sampled estimates built on the co-occurrence projection.
 
-Recommendations are item-based collaborative filtering over the projected item graph:
-a key's candidate items are the neighbours of the items it already holds, scored by
+Recommendations are item-based collaborative filtering over the projected item graph: a key's
+candidates are the nearest neighbours of the items it already holds, scored by
 
-    score(key, c) = sum over held items i of log(1 + plays(key, i)) x weight(i, c),
+    score(key, c) = sum over held items i of log(1 + plays(key, i)) x nearness(i, c),
+    nearness(i, c) = weight(i, c) / sqrt(rows(i) + DAMPING),
 
-the co-occurrence weight of the pair in the projection ("keys that played i also played
-c"), each held item counting by the log of its plays. Items the key already holds are
-never recommended. All
-neighbours count, with no cap on candidates; the best ``n`` per key are taken with a
-partial top-n before the shuffle, so a key with very many candidates is never gathered
-whole.
+so that items nearly every key holds don't outweigh the more telling ones. The number of
+neighbours is part of the definition and the same at every data size; it keeps the work in
+proportion to the held items. Items the key already holds are never recommended.
 """
 
 from __future__ import annotations
@@ -23,25 +21,31 @@ from crawlkit.operators import cooccurrence as co
 # Keys fall in the sample when the hash of key and seed, modulo SAMPLE_BUCKETS, is below
 # fraction x SAMPLE_BUCKETS.
 SAMPLE_BUCKETS = 1 << 20
+# Neighbours of an item that recommendations look at, and rows added to each item's own.
+NEIGHBORS = 50
+DAMPING = 10
 
 
-def item_recommendations(incidence: DataFrame, n: int = 10, support: int = 2) -> DataFrame:
+def item_recommendations(
+    incidence: DataFrame, n: int = 10, support: int = 2, neighbors: int = NEIGHBORS
+) -> DataFrame:
     """(key, rank, item, score): up to ``n`` unseen items per key, best first (ties by
-    item id), from the projected graph at ``support``."""
-    if n < 1:
-        raise ValueError("n must be a positive integer")
+    item id), from the ``neighbors`` nearest neighbours of each item at ``support``."""
+    if n < 1 or neighbors < 1:
+        raise ValueError("n and neighbors must be positive integers")
     rows = incidence.where(F.col("key").isNotNull() & F.col("item").isNotNull())
     held = rows.groupBy("key", "item").agg(
         F.log1p(F.sum(F.coalesce(F.col("plays"), F.lit(1)))).alias("strength")
     )
-    pairs = co.cooccurrence_pairs(incidence.select("key", "item"), support)
-    both = pairs.select(F.col("item_a").alias("item"), F.col("item_b").alias("candidate"), "weight").unionByName(
-        pairs.select(F.col("item_b").alias("item"), F.col("item_a").alias("candidate"), "weight")
+    # Within one item the nearest neighbours are those of greatest weight.
+    sizes = rows.groupBy("item").agg(F.count(F.lit(1)).alias("rows"))
+    near = co.cooccurrence_top_neighbors(incidence.select("key", "item"), support, neighbors).join(sizes, "item").select(
+        "item", F.col("neighbor").alias("candidate"), (F.col("weight") / F.sqrt(F.col("rows") + DAMPING)).alias("nearness")
     )
     scored = (
-        held.join(both, "item")
+        held.join(near, "item")
         .groupBy("key", "candidate")
-        .agg(F.sum(F.col("strength") * F.col("weight")).alias("score"))
+        .agg(F.sum(F.col("strength") * F.col("nearness")).alias("score"))
         .join(
             held.select("key", F.col("item").alias("candidate")), ["key", "candidate"], "left_anti"
         )
@@ -64,27 +68,39 @@ def sample_keys(incidence: DataFrame, fraction: float, seed: int = 17) -> DataFr
 
 
 def sampled_pair_count(
-    incidence: DataFrame, support: int = 2, fraction: float = 0.1, seed: int = 17
+    incidence: DataFrame, support: int = 2, fraction: float = 0.5, seed: int = 17
 ) -> DataFrame:
     """(support, fraction, sampled_keys, sampled_pairs, estimated_pairs): an estimate of
-    cooccurrence_pair_count from the keys of a ``fraction`` sample.
+    cooccurrence_pair_count at support 1 or 2 from a ``fraction`` (one half or more) of the keys.
 
-    The projection runs on every row of the sampled keys; sampled_pairs is the number of
-    pairs whose weight within the sample reaches ``support`` and estimated_pairs scales it
-    by 1 / fraction. The estimate is exact at fraction 1; it is close when kept pairs get
-    their weight from one key and low when many pairs need several keys to reach the
-    support."""
-    support = co._check_support(support)
+    sampled_pairs is the number of pairs whose weight within the sample reaches ``support``.
+    A pair that needs several keys is seen whole less often than one that needs a single key, so
+    estimated_pairs weighs each sampled pair by the number of its sampled keys, in such a way that
+    the expected value is the true count: with q = (1 - fraction) / fraction, t keys and s of them
+    with weight 1, a pair counts 1 - (-q)^t, less s / fraction x (-q)^(t - 1) at support 2. Below
+    one half these terms would grow with t. The estimate is exact at fraction 1; its spread
+    comes from the few keys that hold most items."""
+    if co._check_support(support) > 2:
+        raise ValueError("support must be 1 or 2")
+    if fraction < 0.5:
+        raise ValueError("fraction must be at least 0.5")
     sample = sample_keys(incidence, fraction, seed)
-    kept = co.cooccurrence_pairs(sample, support).agg(F.count(F.lit(1)).alias("sampled_pairs"))
-    keys = sample.where(F.col("key").isNotNull()).agg(F.count_distinct("key").alias("sampled_keys"))
-    both = kept.withColumn("sampled_keys", F.lit(None).cast("bigint")).unionByName(
-        keys.withColumn("sampled_pairs", F.lit(None).cast("bigint"))
+    q = F.lit((fraction - 1.0) / fraction)
+    pairs = co.pairs_by_key(co.key_item_rows(sample)).groupBy("item_a", "item_b").agg(
+        F.sum("weight").alias("weight"),
+        F.count(F.lit(1)).alias("keys"),
+        F.count_if(F.col("weight") == 1).alias("single"),
+    )
+    counts_for = 1 - F.pow(q, F.col("keys"))
+    if support == 2:
+        counts_for -= F.col("single") / F.lit(float(fraction)) * F.pow(q, F.col("keys") - 1)
+    found = pairs.agg(
+        F.count_if(F.col("weight") >= support).alias("sampled_pairs"),
+        F.coalesce(F.sum(counts_for), F.lit(0.0)).alias("estimated_pairs"),
     )
-    return both.agg(
+    keys = sample.agg(F.count_distinct("key").alias("sampled_keys"))
+    return found.unionByName(keys, allowMissingColumns=True).agg(
         F.lit(support).cast("bigint").alias("support"),
         F.lit(float(fraction)).alias("fraction"),
-        F.max("sampled_keys").alias("sampled_keys"),
-        F.max("sampled_pairs").alias("sampled_pairs"),
-        (F.max("sampled_pairs") / F.lit(float(fraction))).alias("estimated_pairs"),
+        *[F.max(name).alias(name) for name in ("sampled_keys", "sampled_pairs", "estimated_pairs")],
     )

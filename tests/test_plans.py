@@ -9,6 +9,8 @@ import io
 import pytest
 
 from crawlkit import jobs
+from crawlkit.operators import links
+from crawlkit.operators.graph import bfs_depths
 
 BATCH_JOBS = [
     "url_first_dir", "page_dir_lookup", "pages_by_http_code", "pages_by_response_time",
@@ -45,6 +47,34 @@ def test_link_report_reads_two_link_columns(spark, sf0001):
     assert "ReadSchema: struct<src_id:bigint,dst_id:bigint>" in plan
 
 
+def test_links_of_a_hub_page_are_split(spark):
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {name: spark.conf.get(name) for name in small}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        urlids = spark.range(1000).selectExpr("id as url_id", "concat('/d', id % 5, '/x') as path")
+        page_links = spark.range(0, 200_000, 1, 16).selectExpr("if(id % 10 < 7, 1, id % 1000) as src_id", "id % 997 as dst_id")
+        flows = links.outbound_links_by_dir(urlids, page_links)
+        assert sum(r.links for r in flows.collect()) == 200_000
+        assert "skew=true" in flows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def test_depth_plan_does_not_grow_with_depth(spark):
+    chain = spark.range(20).selectExpr("id as src", "id + 1 as dst")
+    depths = bfs_depths(chain, 0)
+    assert {r.node: r.depth for r in depths.collect()} == {i: i for i in range(21)}
+    assert _plan(depths).count("Scan ExistingRDD") <= 9
+
+
 def test_catalogue_filter_reaches_the_scan(spark, sf0001):
     plan = _plan(jobs.response_time_by_dir(spark, sf0001))
     assert "StringStartsWith(path,/)" in plan

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from crawlkit.operators.recommend import item_recommendations
+from crawlkit.operators.recommend import item_recommendations, sampled_pair_count
+from crawlkit.operators.cooccurrence import cooccurrence_pair_count
 from crawlkit.sources import tables as t
 
 
@@ -22,7 +27,7 @@ def test_recommendations_are_unseen_and_ranked(spark, sf0001):
     assert ordered.where(F.col("prev") < F.col("score")).count() == 0
 
 
-def test_held_out_items_are_found_more_often_than_popularity(spark, sf001):
+def test_held_out_items_are_found_more_often_than_by_chance(spark, sf001):
     incidence = t.read_incidence(spark, sf001).where(F.col("item").isNotNull())
     # Hold out one item per key (the one with the greatest hash) for keys with 5+ items.
     items = incidence.select("key", "item").distinct()
@@ -47,3 +52,34 @@ def test_held_out_items_are_found_more_often_than_popularity(spark, sf001):
     chance = len(held_rows) * n / distinct_items
     assert hits > 5 * chance
     assert hits >= 0.5 * pop_hits
+
+
+def test_planted_groups_beat_popularity(spark):
+    # Keys play items of their own group, and hits that everyone plays.
+    draw = random.Random(3)
+    rows, held = [], {}
+    for key in range(200):
+        own = [100 * (key % 5 + 1) + i for i in draw.sample(range(20), 8)]
+        held[str(key)] = own.pop()
+        rows += [(str(key), i, 1) for i in own + draw.sample(range(12), 6)]
+    recs = item_recommendations(spark.createDataFrame(rows, "key string, item bigint, plays int"), n=10).collect()
+    hits = sum(held[r.key] == r.item for r in recs)
+    popular = [item for item, _ in Counter(i for _, i, _ in rows).most_common()]
+    seen = {(k, i) for k, i, _ in rows}
+    by_popularity = sum(item in [i for i in popular if (key, i) not in seen][:10] for key, item in held.items())
+    # The six hits a key hasn't played come first; four of the 13 other items of its group follow,
+    # so that about 200 x 4 / 13 held-out items are found.
+    assert hits > 45 and hits > 3 * by_popularity
+
+
+@pytest.mark.parametrize("support", [1, 2])
+def test_pair_estimates_centre_on_the_true_count(spark, support):
+    draw = random.Random(5)
+    rows = [(str(k), i) for k in range(300) for i in draw.choices(range(60), k=6)]
+    incidence = spark.createDataFrame(rows, "key string, item bigint").cache()
+    true = cooccurrence_pair_count(incidence, support).first().pairs
+    guesses = [sampled_pair_count(incidence, support, 0.7, seed).first().estimated_pairs for seed in range(8)]
+    assert sum(guesses) / len(guesses) == pytest.approx(true, rel=0.1)
+    assert sampled_pair_count(incidence, support, 1.0).first().estimated_pairs == true
+    with pytest.raises(ValueError, match="at least 0.5"):
+        sampled_pair_count(incidence, support, 0.1)
