@@ -54,7 +54,7 @@ class Model:
         self.chances = smooth / smooth.sum(0)
 
 
-class _Scorer:
+class Scorer:
     """Scores texts, and keeps the scores of words it has seen."""
 
     def __init__(self, model: Model):
@@ -171,7 +171,7 @@ def predict_language(docs: DataFrame, model: Model) -> DataFrame:
     in the probability of the text). A text that is null or has no letters is ``und`` with score 0."""
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = _Scorer(model)
+        scorer = Scorer(model)
         for batch in batches:
             found = list(scorer.texts(t.as_py() for t in batch.column("text")))
             kept = batch.drop_columns(["text"])

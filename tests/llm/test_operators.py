@@ -163,7 +163,10 @@ def test_language_of_new_texts(spark, docs, empty):
     # The forward sum equals the sum over every segmentation.
     toy = language.Model(["x"], {" ": 0, "a": 1, "b": 2, "ab": 3, " a": 4}, np.array([[1.0], [2], [3], [4], [5]]))
     p = toy.chances[:, 0]
-    assert toy.word("ab")[0] == pytest.approx(np.log(p[0] * p[3] + p[0] * p[1] * p[2] + p[4] * p[2]), rel=1e-5)
+    b, ab, long = language.Scorer(toy).words(["b", "ab", "q" * 500])[:, 0]
+    assert ab == pytest.approx(np.log(p[0] * p[3] + p[0] * p[1] * p[2] + p[4] * p[2]), rel=1e-5)
+    assert b == pytest.approx(np.log(p[0] * p[2]), rel=1e-5)
+    assert long == pytest.approx(np.log(p[0]) + 500 * np.log(language.UNKNOWN), rel=1e-5)
     assert language.predict_language(empty, model).count() == 0
 
 
