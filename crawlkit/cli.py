@@ -7,6 +7,9 @@
         content.txt and links.txt; otherwise the Parquet tables urlids, urlinfos,
         page_content and page_links.
 
+    site-audit INPUT OUTPUT [--format parquet|text]
+        Writes each problem of each page to the new folder OUTPUT, as Parquet.
+
     projection INPUT SUPPORT [--format parquet|text]
         Prints the number of co-occurrence pairs of the (key, item) rows at INPUT kept at
         SUPPORT.
@@ -65,6 +68,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("output")
     run.add_argument("report")
     run.add_argument("--format", choices=("parquet", "text"), default="parquet")
+    check = commands.add_parser("site-audit", help="write every problem found per page")
+    check.add_argument("input")
+    check.add_argument("output")
+    check.add_argument("--format", choices=("parquet", "text"), default="parquet")
     proj = commands.add_parser("projection", help="count kept co-occurrence pairs, or write them")
     proj.add_argument("input")
     proj.add_argument("support", type=int)
@@ -75,6 +82,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"crawlkit-{args.command}").getOrCreate()
     if args.command == "crawl-report":
         crawl_report(spark, args.input, args.output, args.report, args.format)
+    elif args.command == "site-audit":
+        reports.write_audit(spark, read_crawl(spark, args.input, args.format), args.output)
     elif args.output:
         print(projection.write_pairs(spark, args.input, args.output, args.support, args.format).count())
     else:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlkit.operators import cooccurrence as co
-from crawlkit.operators import crawl, links, recommend, summary
+from crawlkit.operators import audit, crawl, links, recommend, summary
 from crawlkit.plans import ingest, page_state, projection, reports
 from crawlkit.session import join_path, new_run_dir
 from crawlkit.sources import tables as t
@@ -139,6 +139,30 @@ def pages_without_inlinks(spark: SparkSession, folder: str) -> DataFrame:
     return links.pages_without_inlinks(t.read_urlids(spark, folder), t.read_page_links(spark, folder))
 
 
+# Site audit ----------------------------------------------------------------------------
+
+def broken_links(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.broken_links(t.read_urlinfos(spark, folder), t.read_page_links(spark, folder))
+
+
+def duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.duplicate_titles(t.read_page_content(spark, folder))
+
+
+def page_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.page_status_changes(t.read_urlinfos(spark, folder))
+
+
+def offsite_links_by_host(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.offsite_links_by_host(t.read_page_links(spark, folder))
+
+
+def site_audit(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Write every page's problems to a new folder and return them; fail if it exists."""
+    out = out_folder or new_run_dir(spark, "site-audit")
+    return reports.write_audit(spark, _crawl_tables(spark, folder), out)
+
+
 # Co-occurrence -------------------------------------------------------------------------
 
 def cooccurrence_pairs(spark: SparkSession, folder: str, support: int = 2) -> DataFrame:

@@ -117,17 +117,20 @@ def page_link_degrees(urlids: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def pages_without_inlinks(urlids: DataFrame, links: DataFrame) -> DataFrame:
-    """(url_id, first_dir): pages of the lookup that no other page links to. Self-links do
-    not count as inbound; links from uncatalogued sources do."""
-    linked = (
+def linked_pages(links: DataFrame) -> DataFrame:
+    """(url_id): pages that another page links to."""
+    return (
         links.where(F.col("dst_id").isNotNull() & ~F.col("src_id").eqNullSafe(F.col("dst_id")))
         .select(F.col("dst_id").alias("url_id"))
         .distinct()
     )
-    return page_dir_lookup(urlids).join(linked, "url_id", "left_anti")
 
 
+def pages_without_inlinks(urlids: DataFrame, links: DataFrame) -> DataFrame:
+    """(url_id, first_dir): pages of the lookup that no other page links to. Self-links do
+    not count as inbound; links from uncatalogued sources do."""
+    return page_dir_lookup(urlids).join(linked_pages(links), "url_id", "left_anti")
+
 
 def link_types_by_dir(urlids: DataFrame, links: DataFrame) -> DataFrame:
     """(src_dir, link_type, follow, links): link rows per source directory ('unknown' when
@@ -142,6 +145,7 @@ def link_types_by_dir(urlids: DataFrame, links: DataFrame) -> DataFrame:
         .agg(F.sum("links").alias("links"))
     )
 
+
 # Link graph ---------------------------------------------------------------------------
 
 def click_depth_from_home(links: DataFrame, start: int = 1) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from crawlkit.functions.crawl import delay_bucket, page_delay
 from crawlkit.operators import crawl
+from crawlkit.operators.audit import site_audit
 from crawlkit.operators.links import outbound_links_by_lookup
 from crawlkit.session import join_path
 from crawlkit.sources.tsv import is_complete, read_tsv_lines, write_tsv
@@ -195,3 +196,11 @@ def run_resume(spark: SparkSession, tables: CrawlTables, out_folder: str) -> Dat
     finally:
         builder.release()
     return _read_all(spark, out_folder, {r: r for r in REPORTS})
+
+
+def write_audit(spark: SparkSession, tables: CrawlTables, out_folder: str) -> DataFrame:
+    """Write the site audit as Parquet to ``out_folder``, which must not exist yet, and return the
+    written rows."""
+    issues = site_audit(tables.urlids, tables.urlinfos, tables.content, tables.links)
+    issues.write.mode("error").parquet(out_folder)
+    return spark.read.schema(issues.schema).parquet(out_folder)
