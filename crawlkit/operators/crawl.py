@@ -269,15 +269,6 @@ def latest_fetch_per_page(urlinfos: DataFrame) -> DataFrame:
     )
 
 
-def merge_latest_fetch(state: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Merge fetch rows into a page-state table of latest fetches.
-
-    A state row is replaced only by a later (or, at the same time, greater) fetch, so late
-    rows never replace newer ones and merging rows already merged changes nothing."""
-    cols = list(FETCH_COLUMNS)
-    return latest_fetch_per_page(state.select(*cols).unionByName(fetches.select(*cols)))
-
-
 def fetches_by_depth(urlinfos: DataFrame) -> DataFrame:
     """(depth, fetches, slow_fetches, avg_delay_ms): fetch rows per click depth the crawler
     reported, how many were slow, and the integer mean page delay of those with both

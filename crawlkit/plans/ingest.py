@@ -1,16 +1,15 @@
 """Ingest of raw crawl text into typed tables, with bad lines set aside.
 
 Input is a (line_id, file, line) table holding the lines of urlids.txt, urlinfos.txt,
-content.txt and links.txt. Each line is checked once against its file's rule
+content.txt and links.txt. Lines are checked against their file's rule
 (``crawlkit.sources.text.good_line``); good lines are written as Parquet tables with the
 typed columns of urlids, urlinfos, page_content and page_links, and bad lines are written
-unchanged, with line_id and file, to a quarantine table. The checked lines are persisted
-for the five writes and released afterwards.
+unchanged, with line_id and file, to a quarantine table. Each typed table reads only its own
+file's lines, as the filter on the file reaches the scan.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,36 +27,28 @@ TABLE_OF_FILE = {
 QUARANTINE = "quarantine"
 
 
-def check_lines(crawl_lines: DataFrame) -> DataFrame:
-    """(line_id, file, line, good): each line with its file's validity; lines of other
-    files are bad."""
+def bad_lines(crawl_lines: DataFrame) -> DataFrame:
+    """(line_id, file, line): lines that break their file's rule, and lines of other files."""
     good = F.lit(False)
     for file in tx.CRAWL_FILES:
         good = F.when(F.col("file") == file, tx.good_line(file)).otherwise(good)
-    return crawl_lines.select("line_id", "file", "line", good.alias("good"))
-
-
-def line_counts(checked: DataFrame) -> DataFrame:
-    """(file, good_lines, bad_lines) per file present."""
-    return checked.groupBy("file").agg(
-        F.count_if("good").alias("good_lines"), F.count_if(~F.col("good")).alias("bad_lines")
-    )
+    return crawl_lines.where(~good).select("line_id", "file", "line")
 
 
 def ingest(spark: SparkSession, crawl_lines: DataFrame, out_folder: str) -> DataFrame:
-    """Write the typed tables and the quarantine under ``out_folder``; return the line
-    counts per file."""
-    checked = check_lines(crawl_lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for file, table in TABLE_OF_FILE.items():
-            rows = checked.where(F.col("good") & (F.col("file") == file))
-            rows.select(*tx.typed_columns(file)).write.parquet(join_path(out_folder, table))
-        checked.where(~F.col("good")).select("line_id", "file", "line").write.parquet(
-            join_path(out_folder, QUARANTINE)
-        )
-    finally:
-        checked.unpersist()
-    return line_counts(check_lines(crawl_lines))
+    """Write the typed tables and the quarantine under ``out_folder``; return (file, good_lines,
+    bad_lines) of each file present, counted from what was written."""
+    quarantine = join_path(out_folder, QUARANTINE)
+    for file, table in TABLE_OF_FILE.items():
+        good = tx.file_lines(crawl_lines, file).where(tx.good_line(file))
+        good.select(*tx.typed_columns(file)).write.parquet(join_path(out_folder, table))
+    bad_lines(crawl_lines).write.parquet(quarantine)
+
+    counts = spark.read.parquet(quarantine).select("file", F.lit(0).alias("good"), F.lit(1).alias("bad"))
+    for file, table in TABLE_OF_FILE.items():
+        written = spark.read.parquet(join_path(out_folder, table))
+        counts = counts.union(written.select(F.lit(file), F.lit(1), F.lit(0)))
+    return counts.groupBy("file").agg(F.sum("good").alias("good_lines"), F.sum("bad").alias("bad_lines"))
 
 
 def read_ingested(spark: SparkSession, folder: str) -> CrawlTables:

@@ -1,20 +1,15 @@
 """The page-state table: each page's latest fetch, kept up to date by merging fetch rows.
 
-The table lives under one root folder as versions ``v=<n>``; a merge reads the newest
-complete version, folds the new fetch rows in with ``merge_latest_fetch`` and writes the
-next version, which Spark commits atomically (its ``_SUCCESS`` marker). Readers always see
-a complete version, a failed merge leaves the previous one in place, and merging rows that
-were already merged gives an equal table.
+A merge writes the latest fetches among the new rows only; readers take the latest of all that was
+merged. So late rows never replace newer ones, and merging rows again changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from crawlkit.operators.crawl import FETCH_COLUMNS, merge_latest_fetch
-from crawlkit.session import join_path
-from crawlkit.sources.tsv import is_complete
+from crawlkit.operators.crawl import latest_fetch_per_page
+from crawlkit.streaming.sinks import MergedTable
 
 STATE_SCHEMA = (
     "url_id bigint, crawled_at timestamp, http_code string, size_bytes bigint, "
@@ -22,29 +17,12 @@ STATE_SCHEMA = (
 )
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Number of the newest complete version, or None for a new table. Versions are
-    written in sequence, so the first missing number ends the search."""
-    version = None
-    while is_complete(spark, join_path(root, f"v={0 if version is None else version + 1}")):
-        version = 0 if version is None else version + 1
-    return version
-
-
-def read_state(spark: SparkSession, root: str) -> DataFrame:
-    """The current page-state table (empty for a new table)."""
-    version = latest_version(spark, root)
-    if version is None:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.schema(STATE_SCHEMA).parquet(join_path(root, f"v={version}"))
+def page_state_table(spark: SparkSession, root: str) -> MergedTable:
+    return MergedTable(spark, root, STATE_SCHEMA, latest_fetch_per_page)
 
 
 def upsert_fetches(spark: SparkSession, root: str, fetches: DataFrame) -> DataFrame:
     """Merge fetch rows into the page-state table at ``root`` and return the new state."""
-    version = latest_version(spark, root)
-    state = read_state(spark, root)
-    merged = merge_latest_fetch(state, fetches.select(*FETCH_COLUMNS))
-    target = join_path(root, f"v={0 if version is None else version + 1}")
-    # A failed earlier merge may have left this version partly written; replace it.
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.schema(STATE_SCHEMA).parquet(target).select(*[F.col(c) for c in FETCH_COLUMNS])
+    table = page_state_table(spark, root)
+    table.write(latest_fetch_per_page(fetches), table.next_batch())
+    return table.read()
