@@ -17,7 +17,7 @@ from crawlkit.llm.mixing import mixed_documents
 from crawlkit.llm.packing import pack_documents
 from crawlkit.llm.quality_rules import good_documents
 from crawlkit.llm.simhash import keep_one_of_each
-from crawlkit.llm.tables import save
+from crawlkit.llm.tables import WORD, save
 from crawlkit.sources.tables import read_table
 
 
@@ -32,8 +32,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without boilerplate lines; one that was nothing else goes."""
-    left = drop_boilerplate(docs).where("n_dropped = 0 or n_dropped < n_lines")
+    """Documents without boilerplate lines; one that was nothing else, blank lines aside, goes."""
+    left = drop_boilerplate(docs).where((F.col("n_dropped") == 0) | F.col("text").rlike(WORD))
     return _measured(left, docs.columns)
 
 

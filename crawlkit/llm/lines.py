@@ -2,8 +2,9 @@
 
 A line is parsed by its number of tokens, then by its leading tokens, with fields that hold a digit
 generalised. Below these two levels the rest of the line is three spans, and a leaf leaves any one
-of them open: a line belongs to the templates in which it only differs within that span. Templates
-that recur across documents are boilerplate; their lines stay in the first document only.
+of them open: a line belongs to the templates in which it only differs within that span. A short line
+has one template, the line itself. Templates that recur across documents are boilerplate; their lines
+stay in the first document only.
 """
 
 from __future__ import annotations
@@ -16,27 +17,29 @@ from crawlkit.sources.tables import read_table
 
 #: Documents that a template must occur in.
 LEAST_DOCUMENTS = 5
-#: Shorter lines have too few fixed tokens to tell boilerplate from chance.
+#: Shorter lines have too few tokens to leave any of them open; only equal ones share a template.
 LEAST_TOKENS = 6
 LEADING_TOKENS = 3
 FIELD = "<*>"
 
 
 def _line_templates(docs: DataFrame) -> DataFrame:
-    """(at, twin, line, template): each line of LEAST_TOKENS tokens or more with its templates."""
+    """(at, twin, line, template): each line that has tokens with its templates."""
     lines = (
         docs.select("at", "twin", F.posexplode(F.split("text", "\n")).alias("line", "written"))
         .withColumn("tokens", F.regexp_extract_all("written", F.lit(WORD), F.lit(0)))
-        .where(F.size("tokens") >= LEAST_TOKENS)
-        .withColumn("tokens", F.transform("tokens", lambda t: F.when(t.rlike("[0-9]"), F.lit(FIELD)).otherwise(t)))
         .withColumn("n", F.size("tokens"))
+        .where("n > 0")
+        .withColumn("whole", F.xxhash64("n", "tokens"))
+        .withColumn("tokens", F.transform("tokens", lambda t: F.when(t.rlike("[0-9]"), F.lit(FIELD)).otherwise(t)))
     )
     span = F.ceil((F.col("n") - LEADING_TOKENS) / 3).cast("int")
     leaf = F.xxhash64("n", F.slice("tokens", 1, LEADING_TOKENS))
     spans = [F.xxhash64(F.slice("tokens", F.lit(LEADING_TOKENS + 1) + k * span, span)) for k in range(3)]
-    parsed = lines.select("at", "twin", "line", leaf.alias("leaf"), *[s.alias(f"s{k}") for k, s in enumerate(spans)])
+    parsed = lines.select("at", "twin", "line", "n", "whole", leaf.alias("leaf"), *[s.alias(f"s{k}") for k, s in enumerate(spans)])
     templates = [F.xxhash64("leaf", F.lit(k), *[f"s{j}" for j in range(3) if j != k]) for k in range(3)]
-    return parsed.select("at", "twin", "line", F.explode(F.array(*templates)).alias("template"))
+    own = F.when(F.col("n") < LEAST_TOKENS, F.array("whole")).otherwise(F.array(*templates))
+    return parsed.select("at", "twin", "line", F.explode(own).alias("template"))
 
 
 def drop_boilerplate(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:

@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from crawlkit.llm import digest, extraction, language, lines, mixing, packing, quality_rules, quality_score, simhash, substrings
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, fp long, taken string"
@@ -210,6 +211,20 @@ def test_recurring_lines_stay_in_the_first_document(spark, docs, empty):
     assert lines.drop_boilerplate(docs).count() == docs.count() and lines.drop_boilerplate(empty).count() == 0
 
 
+def test_short_lines_recur_when_equal(spark):
+    # Notices made up for the test.
+    rows = [(i, f"own{i} words\nAll rights reserved.\nPage {i}") for i in range(6)]
+    got = {r.doc_id: r.text for r in lines.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {0: rows[0][1]} | {i: f"own{i} words\nPage {i}" for i in range(1, 6)}
+
+
+def test_copies_with_short_lines_go_as_a_whole(spark):
+    copy = "A title\n\nThe one long line that all of these copies share\nThe end"
+    docs = spark.createDataFrame([(i, copy, 0) for i in range(6)] + [(9, "", 0)], "doc_id long, text string, n_chars long")
+    left = corpus_pipeline.line_dedup(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text, r.n_chars) for r in left) == [(0, copy, len(copy)), (9, "", 0)]
+
+
 @pytest.mark.parametrize("chunk_words", [substrings.CHUNK_WORDS, 100])
 def test_repeated_passages_go_from_later_documents(docs, empty, texts, chunk_words, monkeypatch):
     monkeypatch.setattr(substrings, "CHUNK_WORDS", chunk_words)
