@@ -218,6 +218,13 @@ def test_short_lines_recur_when_equal(spark):
     assert got == {0: rows[0][1]} | {i: f"own{i} words\nPage {i}" for i in range(1, 6)}
 
 
+def test_rows_of_numbers_are_no_boilerplate(spark):
+    # Table rows made up for the test; one of them recurs as it is.
+    rows = [(i, f"20{i} 14.{i} 3.1 88 {i} 120\nLower Saxony 14.{i} 3.1 88 {i} 120\n1 2 3 4 5 6 7") for i in range(10, 17)]
+    got = {r.doc_id: r.text for r in lines.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: text if i == 10 else text.rpartition("\n")[0] for i, text in rows}
+
+
 def test_copies_with_short_lines_go_as_a_whole(spark):
     copy = "A title\n\nThe one long line that all of these copies share\nThe end"
     docs = spark.createDataFrame([(i, copy, 0) for i in range(6)] + [(9, "", 0)], "doc_id long, text string, n_chars long")
