@@ -28,8 +28,9 @@ WORD_WEIGHT, TAG_WEIGHT, MOST_WEIGHT = 1.0, -1.0, 3.0
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-#: Elements that never hold main text, and words in a class, id or role that say the same.
-ASIDE = set("nav footer aside form script style noscript template head svg button select textarea iframe menu dialog object".split())
+#: Elements that never hold main text, and words in a class, id or role that say the same unless the
+#: element is a wrapper of the content.
+ASIDE = set("nav footer aside script style noscript template head svg button select textarea iframe menu dialog object".split())
 ASIDE_NAMES = re.compile(
     r"(^|[\s_-])(ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|masthead|menu|nav\w*|"
     r"newsletter|notices?|popup|promo\w*|related|repl(y|ies)|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)($|[\s_-])",
@@ -39,43 +40,81 @@ CONTENT = {"article", "main"}
 
 
 class _Reader(HTMLParser):
-    """The page as events (key, words, text, in content, aside): a tag has no text."""
+    """The elements of a page, and its events (key, words, text, parent, own element)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # tag, within content, within an aside
-        self.events: list[tuple[str, int, str, bool, bool]] = []
-
-    def _state(self) -> tuple[str, bool, bool]:
-        return self.open[-1] if self.open else ("", False, False)
+        self.open = [0]
+        self.tags, self.parents, self.words = [""], [0], [0]
+        self.content, self.never, self.named = [False], [False], [False]
+        self.events: list[tuple[str, int, str, int, int]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        _, content, aside = self._state()
-        self.events.append((tag, 0, "", content, aside))
+        parent = self.open[-1]
         if tag in VOID:
+            self.events.append((tag, 0, "", parent, parent))
             return
+        own = len(self.tags)
         named = any(k in ("class", "id", "role") and v and ASIDE_NAMES.search(v) for k, v in attrs)
-        page_header = tag == "header" and not content
-        self.open.append((tag, content or tag in CONTENT, aside or tag in ASIDE or named and tag not in ("html", "body") or page_header))
+        page_header = tag == "header" and not self.content[parent]
+        self.tags.append(tag)
+        self.parents.append(parent)
+        self.words.append(0)
+        self.content.append(self.content[parent] or tag in CONTENT)
+        self.never.append(self.never[parent] or tag in ASIDE)
+        self.named.append(tag == "form" or named and tag not in ("html", "body") or page_header)
+        self.events.append((tag, 0, "", parent, own))
+        self.open.append(own)
 
     def handle_endtag(self, tag: str) -> None:
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
+        own = None
+        for at in range(len(self.open) - 1, 0, -1):
+            if self.tags[self.open[at]] == tag:
+                own = self.open[at]
                 del self.open[at:]
                 break
-        _, content, aside = self._state()
-        self.events.append((f"/{tag}", 0, "", content, aside))
+        parent = self.open[-1]
+        self.events.append((f"/{tag}", 0, "", parent, parent if own is None else own))
 
     def handle_data(self, data: str) -> None:
-        tag, content, aside = self._state()
-        self.events.append((f"in {tag}", len(data.split()), data, content, aside))
+        own, words = self.open[-1], len(data.split())
+        if not self.never[own]:
+            self.words[own] += words
+        self.events.append((f"in {self.tags[own]}", words, data, own, own))
+
+    def asides(self) -> list[bool]:
+        """Whether each element lies in an aside.
+
+        A form or an element with the name of an aside is none if it holds the page's content: its
+        largest article (without one, its largest ``<main>``), or most words and no such element
+        lies elsewhere."""
+        words = self.words.copy()
+        for i in range(len(words) - 1, 0, -1):
+            words[self.parents[i]] += words[i]
+        marked = [i for i, tag in enumerate(self.tags) if tag in CONTENT and not self.never[i] and words[i]]
+        # Single comments are often articles, too.
+        marked = [i for i in marked if not self.named[i] or 2 * words[i] > words[0]]
+        core = at = max(marked, key=lambda i: (self.tags[i] == "article", words[i]), default=0)
+        around = {core}
+        while at:
+            at = self.parents[at]
+            around.add(at)
+        out, within = [False], [core == 0]
+        for i in range(1, len(words)):
+            parent = self.parents[i]
+            within.append(within[parent] or i == core)  # anywhere, if there is no such element
+            holds = i in around or within[i] and 2 * words[i] > words[0]
+            out.append(out[parent] or self.never[i] or self.named[i] and not holds)
+        return out
 
 
 def read_page(html: str | None) -> list[tuple[str, int, str, bool, bool]]:
+    """The page as events (key, words, text, in content, aside): a tag has no text."""
     reader = _Reader()
     reader.feed(html or "")
     reader.close()
-    return reader.events
+    asides = reader.asides()
+    return [(key, words, text, reader.content[parent], asides[parent]) for key, words, text, parent, _ in reader.events]
 
 
 def main_text(html: str | None, weights: dict[str, float]) -> str:

@@ -154,6 +154,17 @@ def test_main_text_leaves_the_rest_of_a_page(spark):
     assert extraction.extract_main_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("wrapper", ["div class='layout has-sidebar'", "form id='page'"])
+@pytest.mark.parametrize("content", ["article", "main", "div"])
+def test_wrappers_of_the_content_are_no_asides(wrapper, content):
+    # A page made up for the test.
+    page = (
+        f"<body><{wrapper}><div class='sidebar'>Buy now</div><{content}><p>One two three four five six seven eight nine ten</p></{content}>"
+        f"<form>Your name</form><div id='comments'><article class='comment'>First!</article></div></{wrapper.split()[0]}></body>"
+    )
+    assert extraction.main_text(page, {}) == "One two three four five six seven eight nine ten"
+
+
 def test_language_of_new_texts(spark, docs, empty):
     rng = random.Random(1)
     german, english = "der hund und die katze gehen nicht nach hause".split(), "the dog and a cat that will not go home".split()
