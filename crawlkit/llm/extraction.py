@@ -107,32 +107,65 @@ class _Reader(HTMLParser):
             out.append(out[parent] or self.never[i] or self.named[i] and not holds)
         return out
 
-
-def read_page(html: str | None) -> list[tuple[str, int, str, bool, bool]]:
-    """The page as events (key, words, text, in content, aside): a tag has no text."""
+    def blocks(self) -> list[tuple[int, int]]:
+        """The events, from and to, of the content block that each element lies in.
+
+        This is its outermost article, else its outermost ``<main>``, else what encloses its
+        paragraph, short of the whole page (0, 0)."""
+        first, last = [len(self.events)] * len(self.tags), [0] * len(self.tags)
+        for i, (*_, own) in enumerate(self.events):
+            first[own], last[own] = min(first[own], i), i + 1
+        for i in range(len(self.tags) - 1, 0, -1):
+            up = self.parents[i]
+            first[up], last[up] = min(first[up], first[i]), max(last[up], last[i])
+        block = [0]
+        for i in range(1, len(self.tags)):
+            tag, up = self.tags[i], self.parents[i]
+            above = self.tags[block[up]]
+            if above == "article" or above == "main" and tag != "article" or tag in INLINE:
+                block.append(block[up])
+            elif tag in CONTENT:
+                block.append(i)
+            else:
+                block.append(next((j for j in (up, i) if self.tags[j] not in ("", "html", "body")), 0))
+        return [(first[b], last[b]) if b else (0, 0) for b in block]
+
+
+def read_page(html: str | None) -> tuple[list[tuple[str, int, str, bool, bool, int]], list[tuple[int, int]]]:
+    """The page as events (key, words, text, in content, aside, element), a tag has no text, and the
+    content block of each element."""
     reader = _Reader()
     reader.feed(html or "")
     reader.close()
     asides = reader.asides()
-    return [(key, words, text, reader.content[parent], asides[parent]) for key, words, text, parent, _ in reader.events]
+    events = [(key, words, text, reader.content[parent], asides[own], own) for key, words, text, parent, own in reader.events]
+    return events, reader.blocks()
 
 
 def main_text(html: str | None, weights: dict[str, float]) -> str:
-    """The blocks of the best-scoring run of a page, joined by ``\\n``; "" if nothing scores."""
-    events = read_page(html)
+    """The blocks of the best-scoring run of a page, joined by ``\\n``; "" if nothing scores.
+
+    Asides neither add nor cost anything, and the run takes in the whole content blocks that it
+    starts and ends in."""
+    events, around = read_page(html)
     total = best = 0.0
     start = first = last = 0
-    for i, (key, words, _, _, aside) in enumerate(events):
+    for i, (key, words, _, _, aside, _) in enumerate(events):
+        if aside:
+            continue
         if words:
-            total += words * (-WORD_WEIGHT if aside else weights.get(key, WORD_WEIGHT))
+            total += words * weights.get(key, WORD_WEIGHT)
         elif key[:3] != "in ":
             total += weights.get(key, TAG_WEIGHT)
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:
             best, first, last = total, start, i + 1
+    if last:
+        start, end = around[events[first][-1]], around[events[last - 1][-1]]
+        first, last = start[0] if start[1] else first, max(last, end[1])
     blocks, block = [], []
-    for key, _, text, _, aside in events[first:last]:
+    for key, _, text, _, aside, _ in events[first:last]:
         if key[:3] == "in ":
             if not aside:
                 block.append(text)
@@ -148,8 +181,8 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
 def learn_weights(pages: DataFrame, most_pages: int = LABELLED_PAGES) -> dict[str, float]:
     """Weights of tags and of words by their element, from pages (html) that mark their content.
 
-    Reads about ``most_pages`` pages at most, those of the smallest hash. Tags never score above
-    a small cost and words in content elements never below a small gain, so that a run grows by
+    Reads about ``most_pages`` pages at most, those of the smallest hash, without their asides.
+    Tags never score above a small cost and words in content elements never below a small gain, so that a run grows by
     words alone. Without marked pages there are no weights and the defaults hold."""
     n = pages.count()
     share = int(1_000_000 * min(1.0, most_pages / max(n, 1)))
@@ -159,12 +192,12 @@ def learn_weights(pages: DataFrame, most_pages: int = LABELLED_PAGES) -> dict[st
         inside, outside = Counter(), Counter()
         for batch in batches:
             for html in batch.column(0).to_pylist():
-                events = read_page(html)
-                if not any(content for *_, content, _ in events):
+                events, _ = read_page(html)
+                if not any(content for *_, content, _, _ in events):
                     continue
-                for key, words, _, content, aside in events:
-                    if words or key[:3] != "in ":
-                        (inside if content and not aside else outside)[key] += words or 1
+                for key, words, _, content, aside, _ in events:
+                    if not aside and (words or key[:3] != "in "):
+                        (inside if content else outside)[key] += words or 1
         keys = sorted(inside | outside)
         yield pa.RecordBatch.from_arrays(
             [pa.array(keys, pa.string()), pa.array([inside[k] for k in keys], pa.int64()), pa.array([outside[k] for k in keys], pa.int64())],

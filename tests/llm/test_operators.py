@@ -165,6 +165,19 @@ def test_wrappers_of_the_content_are_no_asides(wrapper, content):
     assert extraction.main_text(page, {}) == "One two three four five six seven eight nine ten"
 
 
+def test_articles_keep_lists_and_links_at_their_ends(spark):
+    # Pages made up for the test: links and lists otherwise stand in menus only.
+    menu = "<nav><ul>" + "<li><a>Go</a></li>" * 10 + "</ul></nav>"
+    plain = f"<body>{menu}<article><p>{'word ' * 50}</p></article></body>"
+    pages = spark.createDataFrame([(plain + f"<!-- {i} -->",) for i in range(20)], "html string")
+    box = "<aside>" + "<a>Buy now</a>" * 10 + "</aside>"
+    body = f"<p>{'word ' * 50}</p>{box}<p>After the box</p><ul><li>One</li><li>Two</li></ul><p>See <a>this</a></p>"
+    want = " ".join(["word"] * 50) + "\nAfter the box\nOne\nTwo\nSee this"
+    weights = extraction.learn_weights(pages)
+    for tag in ("article", "main", "div"):
+        assert extraction.main_text(f"<body>{menu}<{tag}>{body}</{tag}><footer>Imprint</footer></body>", weights) == want
+
+
 def test_language_of_new_texts(spark, docs, empty):
     rng = random.Random(1)
     german, english = "der hund und die katze gehen nicht nach hause".split(), "the dog and a cat that will not go home".split()
