@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from crawlkit.sources.tables import read_table
 
-#: Labelled texts that are counted, about, at most.
+#: Distinct labelled texts that are counted of each language, about, at most.
 LABELLED_TEXTS = 20_000
 #: Added to every count, and the probability of a character that no piece covers.
 SMOOTHING, UNKNOWN = 0.1, 1e-7
@@ -131,12 +131,15 @@ class Scorer:
 
 
 def learn_languages(labelled: DataFrame, pieces_path: str, most_texts: int = LABELLED_TEXTS) -> Model:
-    """Count pieces by language in texts (text, lang), about ``most_texts`` at most, those of the
-    smallest hash. A word counts for every piece it holds, longer pieces for more."""
+    """Count pieces by language in texts (text, lang): of each language about ``most_texts`` distinct
+    ones at most, those of the smallest hash, so that rare languages are learned from all they have.
+    A word counts for every piece it holds, longer pieces for more."""
     pieces = read_pieces(pieces_path)
-    known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    share = int(1_000_000 * min(1.0, most_texts / max(known.count(), 1)))
-    some = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).select("lang", "text")
+    known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
+    shares = known.groupBy("lang").agg((F.lit(most_texts) / F.greatest(F.approx_count_distinct("text"), F.lit(1))).alias("share"))
+    place = F.xxhash64("text").bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))  # from 0 to 1
+    # The share of a language with fewer texts is above 1: it gives all of them.
+    some = known.join(F.broadcast(shares), "lang").where(place < F.col("share")).select("lang", "text").distinct()
     longest = max(map(len, pieces))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -195,6 +195,16 @@ def test_language_of_new_texts(spark, docs, empty):
     assert language.predict_language(empty, model).count() == 0
 
 
+def test_rare_languages_are_learned_and_copies_count_once(spark):
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rng = random.Random(4)
+    rows = [("en", _words(rng, 5)) for _ in range(5000)] + [("fy", "de kat en de hûn")]
+    few = language.learn_languages(spark.createDataFrame(rows + [("nl", "de kat en de hond")] * 3000, "lang string, text string"), pieces, most_texts=50)
+    assert few.languages == ["en", "fy", "nl"]
+    one = language.learn_languages(spark.createDataFrame([("nl", "de kat en de hond")], "lang string, text string"), pieces)
+    assert np.allclose(few.chances[:, 2], one.chances[:, 0])
+
+
 def _labelled(spark):
     rng = random.Random(2)
     rows = [(i, _words(rng, 60) if i % 3 else " ".join(w + "###" for w in _words(rng, 60).split()), int(i % 3 > 0)) for i in range(600)]
