@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlkit.operators import cooccurrence as co
-from crawlkit.operators import audit, crawl, links, recommend, summary
+from crawlkit.operators import audit, crawl, links, listening, outages, recommend, summary
 from crawlkit.plans import ingest, page_state, projection, reports
 from crawlkit.session import join_path, new_run_dir
 from crawlkit.sources import tables as t
@@ -109,6 +109,20 @@ def crawl_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Outages -------------------------------------------------------------------------------
+
+def page_outages(spark: SparkSession, folder: str) -> DataFrame:
+    return outages.page_outages(t.read_urlinfos(spark, folder))
+
+
+def outage_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    return outages.outage_overlaps(t.read_urlids(spark, folder), t.read_urlinfos(spark, folder))
+
+
+def link_status_when_fetched(spark: SparkSession, folder: str) -> DataFrame:
+    return outages.link_status_when_fetched(t.read_urlinfos(spark, folder), t.read_page_links(spark, folder))
+
+
 # Link reports --------------------------------------------------------------------------
 
 def outbound_links_by_dir(spark: SparkSession, folder: str) -> DataFrame:
@@ -315,3 +329,9 @@ def write_cooccurrence_pairs(
     """Write the projected pairs as text and read them back."""
     out = out_folder or new_run_dir(spark, "pairs")
     return projection.write_pairs(spark, join_path(folder, "incidence.parquet"), out, support)
+
+
+# Listening -----------------------------------------------------------------------------
+
+def listening_visits(spark: SparkSession, folder: str) -> DataFrame:
+    return listening.listening_visits(t.read_listens(spark, folder))

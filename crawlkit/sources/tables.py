@@ -16,6 +16,7 @@ PAGE_CONTENT = "page_content"
 PAGE_LINKS = "page_links"
 INCIDENCE = "incidence"
 CRAWL_LINES = "crawl_lines"
+LISTENS = "listens"
 
 # Column layouts of the typed tables, in stored order.
 URLIDS_SCHEMA = "url_id bigint, protocol string, host string, path string"
@@ -57,3 +58,7 @@ def read_incidence(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_crawl_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, CRAWL_LINES)
+
+
+def read_listens(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, LISTENS)

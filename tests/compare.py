@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("urlids", "urlinfos", "page_content", "page_links", "incidence", "crawl_lines")
+TABLES = ("urlids", "urlinfos", "page_content", "page_links", "incidence", "crawl_lines", "listens")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
