@@ -12,7 +12,8 @@ task, so keys with more than ``split_items`` distinct items are split: their ite
 hashed into s = ceil(items / split_items) buckets, and the join runs on (key, bucket of a,
 bucket of b), replicating each row of such a key s times on each side. Every task then
 produces at most about split_items^2 pairs whatever the key, at a replication cost far
-below the number of pairs the key yields. Small keys are not replicated.
+below the number of pairs the key yields. Small keys are not replicated. ``group_pairs`` does the
+same for any rows that share a group.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlkit.operators import graph
+from crawlkit.session import stored
 
 # Distinct items per key above which a key's pairs are spread over several tasks.
 SPLIT_ITEMS = 1024
@@ -45,47 +47,39 @@ def key_item_rows(incidence: DataFrame, distinct: bool = False) -> DataFrame:
     return rows.groupBy("key", "item").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _split_keys(key_items: DataFrame, split_items: int) -> DataFrame:
-    """(key, splits) for every key with more than ``split_items`` items."""
-    sizes = key_items.groupBy("key").agg(F.count(F.lit(1)).alias("items"))
-    return sizes.where(F.col("items") > split_items).select(
-        "key", F.ceil(F.col("items") / F.lit(split_items)).cast("int").alias("splits")
-    )
+def group_pairs(rows: DataFrame, group: str, others: DataFrame | None = None, most: int | None = None) -> DataFrame:
+    """Every row of ``rows`` with every row of ``others`` (by default ``rows`` again) of the same
+    ``group``: the group, the columns of the first with _a and those of the second with _b.
+
+    Filters on the result are applied inside the join. Groups with more than ``most`` (default
+    SPLIT_ITEMS) rows on a side are split. Their numbers of buckets are stored before any row is
+    joined with them, so that adaptive execution can split a large group's rows there too."""
+    most = SPLIT_ITEMS if most is None else most
+    sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("rows"))
+    if others is None:
+        others, sizes = rows, sizes.withColumn("others", F.col("rows"))
+    else:
+        sizes = sizes.join(others.groupBy(group).agg(F.count(F.lit(1)).alias("others")), group)
+    large = sizes.where((F.col("rows") > most) | (F.col("others") > most))
+    splits = stored(large.select(group, *[F.ceil(F.col(c) / most).cast("int").alias(c) for c in ("rows", "others")]), "splits")
+
+    def dealt(side: DataFrame, own: str, other: str, suffix: str) -> DataFrame:
+        columns = [c for c in side.columns if c != group]
+        sized = side.join(splits, group, "left")
+        bucket = F.pmod(F.xxhash64(*columns), F.coalesce(own, F.lit(1))).cast("int")
+        every = F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1))
+        return sized.select(group, bucket.alias(f"{own}_bucket"), every.alias(f"{other}_bucket"), *[F.col(c).alias(c + suffix) for c in columns])
+
+    left, right = dealt(rows, "rows", "others", "_a"), dealt(others, "others", "rows", "_b")
+    return left.join(right, [group, "rows_bucket", "others_bucket"]).drop("rows_bucket", "others_bucket")
 
 
 def pairs_by_key(key_items: DataFrame, split_items: int | None = None) -> DataFrame:
     """(item_a, item_b, weight) for every key and pair of its items, item_a < item_b,
     weight = n(key, a) x n(key, b). Keys with more than ``split_items`` (default SPLIT_ITEMS)
     distinct items are split."""
-    split_items = SPLIT_ITEMS if split_items is None else split_items
-    splits = _split_keys(key_items, split_items)
-    sized = key_items.join(splits, "key", "left").withColumn(
-        "splits", F.coalesce("splits", F.lit(1))
-    )
-    bucket = F.pmod(F.xxhash64("item"), F.col("splits")).cast("int")
-    every_bucket = F.explode(F.sequence(F.lit(0), F.col("splits") - 1))
-    left = sized.select(
-        "key",
-        bucket.alias("row_bucket"),
-        every_bucket.alias("col_bucket"),
-        F.col("item").alias("item_a"),
-        F.col("n").alias("n_a"),
-    )
-    right = sized.select(
-        "key",
-        every_bucket.alias("row_bucket"),
-        bucket.alias("col_bucket"),
-        F.col("item").alias("item_b"),
-        F.col("n").alias("n_b"),
-    )
-    joined = left.join(
-        right,
-        (left.key == right.key)
-        & (left.row_bucket == right.row_bucket)
-        & (left.col_bucket == right.col_bucket)
-        & (left.item_a < right.item_b),
-    )
-    return joined.select("item_a", "item_b", (F.col("n_a") * F.col("n_b")).alias("weight"))
+    pairs = group_pairs(key_items.select("key", "item", "n"), "key", most=split_items).where(F.col("item_a") < F.col("item_b"))
+    return pairs.select("item_a", "item_b", (F.col("n_a") * F.col("n_b")).alias("weight"))
 
 
 def pair_weights(key_items: DataFrame, split_items: int | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ import io
 import pytest
 
 from crawlkit import jobs
-from crawlkit.operators import links
+from crawlkit.operators import cooccurrence, links
 from crawlkit.operators.graph import bfs_depths
 
 BATCH_JOBS = [
@@ -47,7 +47,9 @@ def test_link_report_reads_two_link_columns(spark, sf0001):
     assert "ReadSchema: struct<src_id:bigint,dst_id:bigint>" in plan
 
 
-def test_links_of_a_hub_page_are_split(spark):
+@pytest.fixture()
+def skewed(spark):
+    """Settings under which tables of a few hundred KB count as large and skewed."""
     small = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
@@ -57,15 +59,26 @@ def test_links_of_a_hub_page_are_split(spark):
     before = {name: spark.conf.get(name) for name in small}
     for name, value in small.items():
         spark.conf.set(name, value)
-    try:
-        urlids = spark.range(1000).selectExpr("id as url_id", "concat('/d', id % 5, '/x') as path")
-        page_links = spark.range(0, 200_000, 1, 16).selectExpr("if(id % 10 < 7, 1, id % 1000) as src_id", "id % 997 as dst_id")
-        flows = links.outbound_links_by_dir(urlids, page_links)
-        assert sum(r.links for r in flows.collect()) == 200_000
-        assert "skew=true" in flows._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_links_of_a_hub_page_are_split(spark, skewed):
+    urlids = spark.range(1000).selectExpr("id as url_id", "concat('/d', id % 5, '/x') as path")
+    page_links = spark.range(0, 200_000, 1, 16).selectExpr("if(id % 10 < 7, 1, id % 1000) as src_id", "id % 997 as dst_id")
+    flows = links.outbound_links_by_dir(urlids, page_links)
+    assert sum(r.links for r in flows.collect()) == 200_000
+    assert "skew=true" in flows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_of_a_large_key_are_split_before_they_pair(spark, skewed):
+    rows = spark.range(0, 40_000, 1, 16).selectExpr("if(id % 10 < 3, -1, id div 8) as key", "id as item")
+    pairs = cooccurrence.pairs_by_key(cooccurrence.key_item_rows(rows), split_items=4000).where("item_b = item_a + 1")
+    keys = [-1 if i % 10 < 3 else i // 8 for i in range(40_000)]
+    assert len(pairs.collect()) == sum(a == b for a, b in zip(keys, keys[1:]))
+    joins = [line for line in pairs._jdf.queryExecution().executedPlan().toString().splitlines() if "LeftOuter" in line]
+    assert any("skew=true" in line for line in joins)
 
 
 def test_depth_plan_does_not_grow_with_depth(spark):
