@@ -295,6 +295,10 @@ def cooccurrence_projection(spark: SparkSession, folder: str, support: int = 2)
 
 # Graph jobs ----------------------------------------------------------------------------
 
+def link_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    return links.link_cycles(t.read_page_links(spark, folder))
+
+
 def click_depth_from_home(spark: SparkSession, folder: str, start: int = 1) -> DataFrame:
     return links.click_depth_from_home(t.read_page_links(spark, folder), start)
 

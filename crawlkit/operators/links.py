@@ -160,6 +160,16 @@ def click_depth_from_home(links: DataFrame, start: int = 1) -> DataFrame:
     )
 
 
+def link_cycles(links: DataFrame) -> DataFrame:
+    """(url_id, group_id, pages): pages that can reach each other by links, in either direction and
+    over any number of steps, share a group, named by its smallest page id. Pages without such a
+    partner have no row."""
+    edges = links.where(F.col("dst_id") != -1).select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))
+    return graph.strongly_connected(edges).select(
+        F.col("node").alias("url_id"), F.col("component").alias("group_id"), F.col("nodes").alias("pages")
+    )
+
+
 def internal_link_graph(urlids: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Nodes (node) are the pages of the lookup; edges (src, dst, weight) are the distinct
     links between two different nodes, weighted by their number of link rows."""

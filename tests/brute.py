@@ -61,3 +61,35 @@ def components(edges):
     for x in list(parent):
         groups[find(x)].append(x)
     return {x: min(members) for members in groups.values() for x in members}
+
+
+def strong_components(edges):
+    """{node: smallest node of its group} for groups of two or more that can reach each other."""
+    ahead, behind = defaultdict(set), defaultdict(set)
+    for s, d in edges:
+        ahead[s].add(d)
+        behind[d].add(s)
+
+    def walk(node, links, seen):
+        """Nodes newly reached from ``node``, each after all that follow it."""
+        out, stack = [], [(node, iter(links[node]))]
+        seen.add(node)
+        while stack:
+            at, rest = stack[-1]
+            new = next((x for x in rest if x not in seen), None)
+            if new is None:
+                out.append(stack.pop()[0])
+            else:
+                seen.add(new)
+                stack.append((new, iter(links[new])))
+        return out
+
+    seen, order, done, out = set(), [], set(), {}
+    for node in {x for edge in edges for x in edge}:
+        if node not in seen:
+            order += walk(node, ahead, seen)
+    for node in reversed(order):
+        if node not in done:
+            group = walk(node, behind, done)
+            out |= {n: min(group) for n in group if len(group) > 1}
+    return out

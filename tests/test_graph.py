@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
 
 from crawlkit import jobs
-from crawlkit.operators.graph import connected_components
+from crawlkit.operators.graph import connected_components, strongly_connected
+from crawlkit.operators.links import link_cycles
+from crawlkit.sources import tables as t
 from tests import brute
 from tests.compare import duck
 
@@ -74,3 +77,25 @@ def test_item_clusters_match_union_find(spark, request, tables):
     want = brute.components(pairs)
     got = {r.item: r.component for r in jobs.item_clusters(spark, folder).collect()}
     assert got == want
+
+
+def test_strong_components_of_random_graphs(spark):
+    rng = random.Random(6)
+    edges = [(g * 100 + rng.randrange(40), g * 100 + rng.randrange(40)) for g in range(6) for _ in range(30 + 12 * g)]
+    # A long cycle, a long chain that leads into it, and both kinds of dead ends.
+    ring = rng.sample(range(1000, 1200), 60)
+    edges += list(zip(ring, ring[1:] + ring[:1])) + [(i, i + 1) for i in range(2000, 2040)] + [(2040, ring[5]), (ring[7], 1), (None, 5), (5, None)]
+    found = strongly_connected(spark.createDataFrame(edges, "src bigint, dst bigint")).collect()
+    want = brute.strong_components([e for e in edges if None not in e])
+    assert {r.node: r.component for r in found} == want
+    sizes = Counter(want.values())
+    assert all(r.nodes == sizes[r.component] for r in found)
+
+
+@pytest.mark.parametrize("tables", ["sf0001", "odd"])
+def test_link_cycles_are_the_same_in_reverse(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    want = brute.strong_components([(s, d) for s, d in _links(folder) if s is not None and d is not None and d != -1])
+    assert {r.url_id: r.group_id for r in jobs.link_cycles(spark, folder).collect()} == want
+    turned = t.read_page_links(spark, folder).selectExpr("dst_id AS src_id", "src_id AS dst_id").where("src_id != -1")
+    assert {r.url_id: r.group_id for r in link_cycles(turned).collect()} == want
