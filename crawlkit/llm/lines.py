@@ -1,16 +1,16 @@
 """Removal of boilerplate lines by a template tree.
 
-A line is parsed by its number of tokens, then by its leading tokens, with fields that hold a digit
-generalised. Below these two levels the rest of the line is three spans, and a leaf leaves any one
-of them open: a line belongs to the templates in which it only differs within that span. What is fixed
-must be mostly words: rows of numbers would otherwise all look alike. A line without such a template,
-or a short one, has one template, the line itself. Templates that recur across documents are
-boilerplate; their lines stay in the first document only.
+A line is parsed by its number of tokens, then by its leading tokens, then by the rest. Tokens that
+hold a digit are variable fields, which templates leave open: page numbers, dates, prices. All other
+tokens are fixed, as a sentence that differs in a word says something else. What is fixed must be
+mostly words: rows of numbers would otherwise all look alike. A line without such a template, or a
+short one, stands for itself. Templates that recur across documents are boilerplate; their lines
+stay in the first document only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlkit.llm.tables import WORD, free_name, save
@@ -18,53 +18,37 @@ from crawlkit.sources.tables import read_table
 
 #: Documents that a template must occur in.
 LEAST_DOCUMENTS = 5
-#: Shorter lines have too few tokens to leave any of them open; only equal ones share a template.
+#: Shorter lines have too few tokens to leave any of them open.
 LEAST_TOKENS = 6
 LEADING_TOKENS = 3
-#: Share of words, tokens with a letter and no digit, among the tokens that a template fixes.
+#: Share of words, tokens with a letter and no digit, among the tokens of a template with open fields.
 LEAST_WORDS = 2 / 3
 FIELD = "<*>"
-#: Finds out whether a line holds a token that is no word.
-NO_WORD = r"[0-9]|(^|[\x20\x09-\x0D])[^\p{L}\x20\x09-\x0D]+([\x20\x09-\x0D]|$)"
 
 
 def _line_templates(docs: DataFrame) -> DataFrame:
-    """(at, twin, line, template): each line that has tokens with its templates."""
-
-    def words(tokens: Column) -> Column:
-        return F.when(F.col("plain"), F.size(tokens)).otherwise(F.size(F.filter(tokens, lambda t: t.rlike(r"\p{L}"))))
-
-    general = F.transform("tokens", lambda t: F.when(t.rlike("[0-9]"), F.lit(FIELD)).otherwise(t))
+    """(at, twin, line, template): each line that has tokens with its template."""
+    general = F.transform("written", lambda t: F.when(t.rlike("[0-9]"), F.lit(FIELD)).otherwise(t))
+    words = F.size(F.filter("written", lambda t: t.rlike(r"\p{L}") & ~t.rlike("[0-9]")))
     lines = (
-        docs.select("at", "twin", F.posexplode(F.split("text", "\n")).alias("line", "written"))
-        .where(F.col("written").rlike(WORD))
-        .withColumn("plain", ~F.col("written").rlike(NO_WORD))
-        .withColumn("tokens", F.regexp_extract_all("written", F.lit(WORD), F.lit(0)))
-        .withColumn("n", F.size("tokens"))
-        .withColumn("whole", F.xxhash64("n", "tokens"))
-        .withColumn("tokens", F.when(F.col("plain"), F.col("tokens")).otherwise(general))
-    )
-    span = F.ceil((F.col("n") - LEADING_TOKENS) / 3).cast("int")
-    leading = F.slice("tokens", 1, LEADING_TOKENS)
-    spans = [F.slice("tokens", F.lit(LEADING_TOKENS + 1) + k * span, span) for k in range(3)]
-    parsed = lines.select(
-        "at", "twin", "line", "n", "whole", F.xxhash64("n", leading).alias("leaf"), words(leading).alias("words"),
-        *[c for k, s in enumerate(spans) for c in (F.xxhash64(s).alias(f"s{k}"), F.size(s).alias(f"n{k}"), words(s).alias(f"words{k}"))],
+        docs.select("at", "twin", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+        .where(F.col("text").rlike(WORD))
+        .withColumn("plain", ~F.col("text").rlike("[0-9]"))
+        .withColumn("written", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
+        .withColumn("n", F.size("written"))
     )
-    templates = []
-    for k in range(3):
-        others = [j for j in range(3) if j != k]
-        fixed = F.col("words") + sum(F.col(f"words{j}") for j in others)
-        worded = fixed >= LEAST_WORDS * (F.col("n") - F.col(f"n{k}"))
-        templates.append(F.when((F.col("n") >= LEAST_TOKENS) & worded, F.xxhash64("leaf", F.lit(k), *[f"s{j}" for j in others])))
-    whole = F.when(F.coalesce(*templates).isNull(), F.col("whole"))
-    return parsed.select("at", "twin", "line", F.explode(F.array(*templates, whole)).alias("template")).where("template is not null")
+    # A line without digits is its own template.
+    open_ = ~F.col("plain") & (F.col("n") >= LEAST_TOKENS) & (words >= LEAST_WORDS * F.col("n"))
+    tokens = F.when(open_, general).otherwise(F.col("written"))
+    parsed = lines.select("at", "twin", "line", "n", tokens.alias("tokens"))
+    leaf = F.xxhash64("n", F.slice("tokens", 1, LEADING_TOKENS))
+    return parsed.select("at", "twin", "line", F.xxhash64(leaf, F.slice("tokens", F.lit(LEADING_TOKENS + 1), F.greatest("n", F.lit(1)))).alias("template"))
 
 
 def drop_boilerplate(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """``docs`` (doc_id, text, ...) without lines whose template recurs across documents.
 
-    A line goes if one of its templates occurs in ``least_documents`` documents or more and this
+    A line goes if its template occurs in ``least_documents`` documents or more and this
     isn't the one of smallest doc_id (null ids last), so no content is lost for good. Adds n_lines
     and n_dropped; other columns stay. Lines are what ``\\n`` separates, a null text has none and
     stays null. Repeated rows count as one document."""
