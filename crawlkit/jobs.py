@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlkit.operators import cooccurrence as co
-from crawlkit.operators import audit, crawl, links, listening, outages, recommend, summary
+from crawlkit.operators import audit, crawl, links, listening, outages, recommend, similarity, summary
 from crawlkit.plans import ingest, page_state, projection, reports
 from crawlkit.session import join_path, new_run_dir
 from crawlkit.sources import tables as t
@@ -207,6 +207,10 @@ def cooccurrence_top_neighbors(
     return co.cooccurrence_top_neighbors(t.read_incidence(spark, folder), support, k)
 
 
+def similar_keys(spark: SparkSession, folder: str, threshold: float = 0.2) -> DataFrame:
+    return similarity.similar_keys(t.read_incidence(spark, folder), threshold)
+
+
 def item_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return co.item_frequency(t.read_incidence(spark, folder))
 
