@@ -23,6 +23,8 @@ MOST_REPEATS = 3
 #: Blocks of a source, at most.
 BLOCKS = 4096
 SHARDS = 64
+#: Words of a shard, on average, that one task writes; larger shards are written in random parts.
+PART_WORDS = 1 << 26
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST_REPEATS) -> DataFrame:
@@ -149,18 +151,25 @@ def mix(
 
 
 def mixed_documents(docs: DataFrame, **options: object) -> DataFrame:
-    """The mix itself: rows of ``docs`` (doc_id, source, text, ...) as often as it takes them, the
-    last document of a source cut to the words it takes, in shards with a random order in each."""
-    n, turn = free_name(docs, "_turn"), free_name(docs, "_shard")
-    mixed = mix(docs.withColumn("size", F.regexp_count("text", F.lit(WORD))), **options)
-    mixed = mixed.select("*", F.posexplode("shards").alias(n, turn))
-    words = F.least(F.col("size"), F.col("taken") - F.col(n) * F.col("size"))
-    start = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), words.cast("int")), " ")
-    text = F.when(words < F.col("size"), start).otherwise(F.col("text"))
-    return (
-        mixed.withColumn("text", text).repartition(turn)
-        .sortWithinPartitions(turn, F.xxhash64("doc_id", n)).select(*docs.columns)
-    )
+    """The mix itself: whole rows of ``docs`` (doc_id, source, text, ...) as often as it takes them, in
+    shards with a random order in each.
+
+    The last document that a source gives is taken if at least half of it is wanted. All columns keep
+    their values. What is taken is decided on sizes alone; texts are then joined once."""
+    key, turn, n = (free_name(docs, name) for name in ("_key", "_shard", "_turn"))
+    row = F.xxhash64("doc_id", "source", "text")
+    sized = save(docs.select("doc_id", "source", F.regexp_count("text", F.lit(WORD)).alias("size"), row.alias("key")), "mix-sizes")
+    whole = F.slice("shards", F.lit(1), F.round(F.col("taken") / F.col("size")).cast("int"))
+    taken = mix(sized, **options).where("taken > 0").select("key", "size", whole.alias("shards"))
+    # Repeated rows are taken alike.
+    plan = save(taken.groupBy("key").agg(F.max(F.struct(F.size("shards").alias("n"), "shards", "size")).alias("most")).select("key", "most.*"), "mix-plan")
+    words = plan.agg(F.sum(F.col("n") * F.col("size"))).first()[0] or 0
+    parts = 1 + words // (options.get("shards", SHARDS) * PART_WORDS)
+    # A plan of any size is joined by sorting: one that is broadcast while small costs more once it isn't.
+    chosen = docs.withColumn(key, row).join(plan.select(F.col("key").alias(key), F.col("shards").alias(turn)).hint("merge"), key)
+    each = chosen.select(*docs.columns, key, F.posexplode(turn).alias(n, turn))
+    order = F.xxhash64(key, n)
+    return each.repartition(turn, F.pmod(order, F.lit(parts))).sortWithinPartitions(turn, order).select(*docs.columns)
 
 
 def mixing_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -96,9 +98,29 @@ def test_mix_reaches_targets(spark, empty):
     assert mixing.mix(empty).count() == 0
 
 
-def test_mixed_documents_keep_columns(docs):
-    mixed = mixing.mixed_documents(docs.drop("size"), shards=4)
-    assert mixed.columns == docs.drop("size").columns and mixed.count() > 0
+def test_targets_follow_the_weights(spark):
+    """Sources a, b, c, d and null weigh 5, 2, 1, 5, 2; those that would get over three times their size give way."""
+    sizes = {"a": 10, "b": 400, "c": 300, "d": 200, None: 90}
+    weights, total = dict(zip(sizes, [5, 2, 1, 5, 2], strict=True)), 1000.0
+    want, full = {}, {}
+    while full != (full := {s: 3.0 * n for s, n in sizes.items() if want.get(s, 0) > 3 * n or s in full}) or not want:
+        rest = {s: w for s, w in weights.items() if s not in full}
+        want = full | {s: (total - sum(full.values())) * w / sum(rest.values()) for s, w in rest.items()}
+    got = mixing.mix(spark.createDataFrame([(i, s, n) for i, (s, n) in enumerate(sizes.items())], "doc_id long, source string, size long"))
+    assert {r.source: r.target for r in got.collect()} == pytest.approx(want)
+
+
+def test_mixed_documents_are_whole_rows(spark, docs):
+    names = "doc_id long, source string, text string, size string, taken int, target int, source_size int, shards int, _words int, _key int, _shard int"
+    rows = [(i, "ab"[i % 2], f"some\n\nwords of {i} " + "x " * (i % 7), "s", i, 1, 2, 3, 4, 5, 6) for i in range(60)]
+    mixed = mixing.mixed_documents(spark.createDataFrame(rows, names), shards=4)
+    counts = Counter(map(tuple, mixed.collect()))
+    assert set(counts) <= set(rows) and max(counts.values()) <= 3
+    for source, share in (("a", 5 / 7), ("b", 2 / 7)):
+        taken = sum(n * len(r[2].split()) for r, n in counts.items() if r[1] == source)
+        assert abs(taken - share * sum(len(r[2].split()) for r in rows)) <= 5
+    assert mixing.mixed_documents(docs, shards=4).columns == docs.columns
+    assert mixing.mixed_documents(docs.where("false")).count() == 0
 
 
 @pytest.mark.parametrize("pairwise", [32, 1])
@@ -245,6 +267,19 @@ def test_recurring_lines_stay_in_the_first_document(spark, docs, empty):
     assert lines.drop_boilerplate(docs).count() == docs.count() and lines.drop_boilerplate(empty).count() == 0
 
 
+def test_lines_go_by_template_but_sentences_stay(spark):
+    # Towns and notices made up for the test.
+    who = ["two brothers", "Danish monks", "young farmers", "salt traders", "old sailors", "Frisian exiles"]
+    rows = [(i, f"The old town of Bremen was founded by {w} from the northern islands\nVisited on {i} May 20{i + 10} by the editors of this guide\n(c) the editors") for i, w in enumerate(who)]
+    seen: dict = {}
+    for i, text in rows:
+        for line in text.split("\n"):
+            seen.setdefault(re.sub(r"\S*\d\S*", "#", line), []).append(i)
+    want = {i: "\n".join(x for x in text.split("\n") if len(d := seen[re.sub(r"\S*\d\S*", "#", x)]) < 5 or i == d[0]) for i, text in rows}
+    got = {r.doc_id: r.text for r in lines.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == want and all(w in got[i] and ("Visited" in got[i]) == (i == 0) for i, w in enumerate(who))
+
+
 def test_short_lines_recur_when_equal(spark):
     # Notices made up for the test.
     rows = [(i, f"own{i} words\nAll rights reserved.\nPage {i}") for i in range(6)]
