@@ -44,7 +44,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the target weights of their source ask for."""
-    return _measured(mixed_documents(docs), docs.columns)
+    return mixed_documents(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
