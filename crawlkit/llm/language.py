@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -33,7 +34,9 @@ LONGEST = 40
 CACHED_WORDS, SIDE_BY_SIDE, WORDS_HELD = 400_000, 20_000, 500_000
 UNDETERMINED = "und"
 
-LETTERS = re.compile(r"[^\W\d_]+")
+# Runs of letters. Characters such as ½, ² and Ⅳ belong to words for Python but are no letters.
+NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
+LETTERS = re.compile(rf"[^\W\d_{NUMBERS}]+")
 
 
 def read_pieces(path: str) -> dict[str, int]:

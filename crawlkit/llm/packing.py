@@ -46,7 +46,8 @@ class _WordIds(dict):
 
     White space always ends a token, so a text's ids are those of its words in turn. Words of Latin
     letters and ASCII signs, nearly all there are, go straight to the merge ranks, where a byte
-    that UTF-8 lacks stands for the end of a word; any other word takes the tokenizer."""
+    that UTF-8 lacks stands for the end of a word; any other word, and one that holds
+    a special token, takes the tokenizer."""
 
     END = b"\xff"
     PLAIN = re.compile(r"[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017e]+")
@@ -59,7 +60,6 @@ class _WordIds(dict):
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as f:
             layout = json.load(f)
         if layout["model"].get("end_of_word_suffix") != "</w>":
@@ -68,7 +68,7 @@ class _WordIds(dict):
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         rest = [b for b in range(256) if b not in shown]
         byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(rest)}
-        special = {t["content"] for t in layout["added_tokens"]}
+        self.special = special = {t["content"] for t in layout["added_tokens"]}
         ranks = {
             bytes(byte[c] for c in token.removesuffix("</w>")) + self.END * token.endswith("</w>"): i
             for token, i in layout["model"]["vocab"].items() if token not in special
@@ -77,7 +77,7 @@ class _WordIds(dict):
         self.encode = encoding._core_bpe.encode_single_piece
 
     def _ids(self, word: str) -> bytes:
-        if self.PLAIN.fullmatch(word):
+        if self.PLAIN.fullmatch(word) and not any(token in word for token in self.special):
             ids = [i for part in self.SPLIT.findall(word.lower()) for i in self.encode(part.encode() + self.END)]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids

@@ -74,6 +74,18 @@ def test_packing_places_every_token_once(docs, empty, texts, vocabulary):
     assert packing.pack_documents(empty, vocabulary).count() == 0
 
 
+def test_special_tokens_in_texts_are_one_id(vocabulary):
+    from tokenizers import Tokenizer
+
+    text = "An end<|endoftext|>and more <|startoftext|> <|ENDOFTEXT|> done"
+    want = Tokenizer.from_file(vocabulary).encode(text, add_special_tokens=False).ids
+    assert 49407 in want and np.frombuffer(packing._WordIds(vocabulary).text(text), "<u4").tolist() == want
+
+
+def test_number_signs_are_no_letters():
+    assert language.LETTERS.findall("12 ½ Ⅳ x² ٣ _ don't Überschrift 語") == ["x", "don", "t", "Überschrift", "語"]
+
+
 def test_least_squares_finds_nonnegative_weights():
     rng = np.random.default_rng(5)
     a, x = rng.random((12, 8)), np.array([0, 2, 0, 1, 0, 0, 3, 0.5])
