@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 import re
-import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -34,9 +33,15 @@ LONGEST = 40
 CACHED_WORDS, SIDE_BY_SIDE, WORDS_HELD = 400_000, 20_000, 500_000
 UNDETERMINED = "und"
 
-# Runs of letters. Characters such as ½, ² and Ⅳ belong to words for Python but are no letters.
-NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
-LETTERS = re.compile(rf"[^\W\d_{NUMBERS}]+")
+LETTERS = re.compile(r"[^\W\d_]+")
+
+
+def letter_runs(text: str) -> list[str]:
+    """Runs of letters in ``text``. Python's words also hold signs such as ½, ² and Ⅳ, which end a run."""
+    runs: list[str] = []
+    for word in LETTERS.findall(text):
+        runs += (word,) if word.isalpha() else "".join(c if c.isalpha() else " " for c in word).split()
+    return runs
 
 
 def read_pieces(path: str) -> dict[str, int]:
@@ -125,7 +130,7 @@ class Scorer:
         """Language and score of each text."""
         held, n = [], 0
         for text in texts:
-            held.append(LETTERS.findall((text or "").lower()) if self.model.languages else [])
+            held.append(letter_runs((text or "").lower()) if self.model.languages else [])
             n += len(held[-1])
             if n >= WORDS_HELD:
                 yield from self._judge(held)
@@ -149,7 +154,7 @@ def learn_languages(labelled: DataFrame, pieces_path: str, most_texts: int = LAB
         words: dict[str, Counter] = {}
         for batch in batches:
             for lang, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                words.setdefault(lang, Counter()).update(LETTERS.findall(text.lower()))
+                words.setdefault(lang, Counter()).update(letter_runs(text.lower()))
         rows = Counter()
         for lang, counts in words.items():
             for word, n in counts.items():

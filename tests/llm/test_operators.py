@@ -83,7 +83,7 @@ def test_special_tokens_in_texts_are_one_id(vocabulary):
 
 
 def test_number_signs_are_no_letters():
-    assert language.LETTERS.findall("12 ½ Ⅳ x² ٣ _ don't Überschrift 語") == ["x", "don", "t", "Überschrift", "語"]
+    assert language.letter_runs("12 ½ Ⅳ x² ٣ _ don't Überschrift 語") == ["x", "don", "t", "Überschrift", "語"]
 
 
 def test_least_squares_finds_nonnegative_weights():
