@@ -7,17 +7,18 @@ folder unless an output folder is given.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlkit.operators import cooccurrence as co
-from crawlkit.operators import audit, crawl, links, listening, outages, recommend, similarity, summary
-from crawlkit.plans import ingest, page_state, projection, reports
+from crawlkit.operators import audit, crawl, item_graph, links, listening, outages, recommend, similarity, summary
+from crawlkit.plans import delay_history, ingest, page_state, projection, reports, sitemaps
 from crawlkit.session import join_path, new_run_dir
 from crawlkit.sources import tables as t
 from crawlkit.sources import text as tx
-from crawlkit.sources.tsv import read_tsv_lines, write_tsv
+from crawlkit.sources.tsv import fail_if_exists, read_tsv_lines, write_tsv
 
 
 # Crawl reports -------------------------------------------------------------------------
@@ -76,6 +77,20 @@ def approx_delay_quantiles_by_dir(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
+def delay_quantiles_by_period(
+    spark: SparkSession,
+    folder: str,
+    first_day: dt.date = dt.date(2026, 5, 4),
+    last_day: dt.date = dt.date(2026, 5, 10),
+    summaries: str | None = None,
+) -> DataFrame:
+    """Summarise the fetches of every day under ``summaries`` (new by default), then answer for the
+    given days from there."""
+    root = summaries or new_run_dir(spark, "daily-delays")
+    delay_history.add_fetches(t.read_urlids(spark, folder), t.read_urlinfos(spark, folder), root)
+    return delay_history.delay_quantiles(spark, root, first_day, last_day)
+
+
 def latest_fetch_per_page(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
     """Upsert the fetch rows into the page-state table at ``state_root`` (a new table by
     default) and return the table."""
@@ -286,6 +301,20 @@ def crawl_report_resume(spark: SparkSession, folder: str, out_folder: str | None
     return reports.run_resume(spark, _crawl_tables(spark, folder), out)
 
 
+def compare_crawls(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """The reports of the crawl in the typed tables beside those of the crawl in the raw lines,
+    written to a new folder; fail before any work if it exists."""
+    out = out_folder or new_run_dir(spark, "comparison")
+    fail_if_exists(spark, out)
+    return reports.write_comparison(spark, crawl_report_all(spark, folder), crawl_report_from_text(spark, folder), out)
+
+
+def write_sitemaps(spark: SparkSession, folder: str, out_folder: str | None = None, max_urls: int = sitemaps.MAX_URLS) -> DataFrame:
+    """Write the addresses of working pages as sitemap files to a new folder; fail if it exists."""
+    out = out_folder or new_run_dir(spark, "sitemaps")
+    return sitemaps.write_sitemaps(spark, t.read_urlids(spark, folder), t.read_urlinfos(spark, folder), out, max_urls)
+
+
 def write_report_tsv(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
     """pages_by_http_code written as a TSV folder and read back as lines."""
     out = join_path(out_folder or new_run_dir(spark, "tsv"), "pages_by_http_code")
@@ -319,6 +348,14 @@ def item_clusters(spark: SparkSession, folder: str, support: int = 2) -> DataFra
     return co.item_clusters(t.read_incidence(spark, folder), support)
 
 
+def item_cores(spark: SparkSession, folder: str, support: int = 2) -> DataFrame:
+    return item_graph.item_cores(t.read_incidence(spark, folder), support)
+
+
+def item_triangles(spark: SparkSession, folder: str, support: int = 2) -> DataFrame:
+    return item_graph.item_triangles(t.read_incidence(spark, folder), support)
+
+
 # Recommendations and sampling ----------------------------------------------------------
 
 def item_recommendations(spark: SparkSession, folder: str, n: int = 10, support: int = 2) -> DataFrame:

@@ -204,3 +204,22 @@ def write_audit(spark: SparkSession, tables: CrawlTables, out_folder: str) -> Da
     issues = site_audit(tables.urlids, tables.urlinfos, tables.content, tables.links)
     issues.write.mode("error").parquet(out_folder)
     return spark.read.schema(issues.schema).parquet(out_folder)
+
+
+def compare_reports(old: DataFrame, new: DataFrame) -> DataFrame:
+    """(report, group_key, sub_key, old_value, new_value): the values of two report runs side by side;
+    null where a run has no such row."""
+    none = F.lit(None).cast("double")
+    keys = ("report", "group_key", "sub_key")
+    rows = old.select(*keys, F.col("value").alias("old_value"), none.alias("new_value")).unionByName(
+        new.select(*keys, none.alias("old_value"), F.col("value").alias("new_value"))
+    )
+    return rows.groupBy(*keys).agg(F.max("old_value").alias("old_value"), F.max("new_value").alias("new_value"))
+
+
+def write_comparison(spark: SparkSession, old: DataFrame, new: DataFrame, out_folder: str) -> DataFrame:
+    """Write two report runs side by side as Parquet to ``out_folder``, which must not exist yet, and
+    return the written rows."""
+    rows = compare_reports(old, new)
+    rows.write.mode("error").parquet(out_folder)
+    return spark.read.schema(rows.schema).parquet(out_folder)

@@ -34,12 +34,23 @@ def read_tsv_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when the folder ``path`` holds the marker Spark writes on job commit."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark finds a file or folder at ``path``."""
     try:
-        spark.read.text(join_path(path, SUCCESS_MARKER)).schema
+        spark.read.text(path).schema
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err):
             return False
         raise
     return True
+
+
+def fail_if_exists(spark: SparkSession, folder: str) -> None:
+    """Raise an error if ``folder`` exists, so that a long job stops before it starts."""
+    if path_exists(spark, folder):
+        raise FileExistsError(f"{folder} already exists")
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when the folder ``path`` holds the marker Spark writes on job commit."""
+    return path_exists(spark, join_path(path, SUCCESS_MARKER))

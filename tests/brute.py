@@ -93,3 +93,19 @@ def strong_components(edges):
             group = walk(node, behind, done)
             out |= {n: min(group) for n in group if len(group) > 1}
     return out
+
+
+def cores(edges):
+    """Core number of each node of an undirected graph: take away the node of fewest partners first."""
+    partners = {}
+    for a, b in edges:
+        partners.setdefault(a, set()).add(b)
+        partners.setdefault(b, set()).add(a)
+    out, depth = {}, 0
+    while partners:
+        node = min(partners, key=lambda n: len(partners[n]))
+        depth = max(depth, len(partners[node]))
+        out[node] = depth
+        for other in partners.pop(node):
+            partners[other].discard(node)
+    return out
