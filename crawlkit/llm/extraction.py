@@ -24,7 +24,7 @@ from crawlkit.sources.tables import read_table
 LABELLED_PAGES = 5_000
 #: Tag names with a weight of their own, at most: the most frequent.
 MOST_TAGS = 500
-WORD_WEIGHT, TAG_WEIGHT, MOST_WEIGHT = 1.0, -1.0, 3.0
+WORD_WEIGHT, TAG_WEIGHT, MOST_WEIGHT = 1.0, -0.25, 3.0
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -107,63 +107,60 @@ class _Reader(HTMLParser):
             out.append(out[parent] or self.never[i] or self.named[i] and not holds)
         return out
 
-    def blocks(self) -> list[tuple[int, int]]:
-        """The events, from and to, of the content block that each element lies in.
-
-        This is its outermost article, else its outermost ``<main>``, else what encloses its
-        paragraph, short of the whole page (0, 0)."""
+    def paragraphs(self) -> list[tuple[int, int]]:
+        """The events, from and to, of the paragraph that each element belongs to: its nearest element
+        that isn't inline, short of the whole page (0, 0)."""
         first, last = [len(self.events)] * len(self.tags), [0] * len(self.tags)
         for i, (*_, own) in enumerate(self.events):
             first[own], last[own] = min(first[own], i), i + 1
-        for i in range(len(self.tags) - 1, 0, -1):
-            up = self.parents[i]
-            first[up], last[up] = min(first[up], first[i]), max(last[up], last[i])
-        block = [0]
+        near = [0]
         for i in range(1, len(self.tags)):
-            tag, up = self.tags[i], self.parents[i]
-            above = self.tags[block[up]]
-            if above == "article" or above == "main" and tag != "article" or tag in INLINE:
-                block.append(block[up])
-            elif tag in CONTENT:
-                block.append(i)
-            else:
-                block.append(next((j for j in (up, i) if self.tags[j] not in ("", "html", "body")), 0))
-        return [(first[b], last[b]) if b else (0, 0) for b in block]
+            near.append(near[self.parents[i]] if self.tags[i] in INLINE else i)
+        for i in range(len(self.tags) - 1, 0, -1):
+            if near[i] != i:
+                up = self.parents[i]
+                first[up], last[up] = min(first[up], first[i]), max(last[up], last[i])
+        return [(first[b], last[b]) if self.tags[b] not in ("", "html", "body") else (0, 0) for b in near]
 
 
 def read_page(html: str | None) -> tuple[list[tuple[str, int, str, bool, bool, int]], list[tuple[int, int]]]:
     """The page as events (key, words, text, in content, aside, element), a tag has no text, and the
-    content block of each element."""
+    paragraph of each element."""
     reader = _Reader()
     reader.feed(html or "")
     reader.close()
     asides = reader.asides()
     events = [(key, words, text, reader.content[parent], asides[own], own) for key, words, text, parent, own in reader.events]
-    return events, reader.blocks()
+    return events, reader.paragraphs()
 
 
-def main_text(html: str | None, weights: dict[str, float]) -> str:
-    """The blocks of the best-scoring run of a page, joined by ``\\n``; "" if nothing scores.
-
-    Asides neither add nor cost anything, and the run takes in the whole content blocks that it
-    starts and ends in."""
-    events, around = read_page(html)
+def best_run(scores: list[float]) -> tuple[int, int]:
+    """From and to of the run of ``scores`` with the greatest sum, by one scan; (0, 0) if none is above 0."""
     total = best = 0.0
     start = first = last = 0
-    for i, (key, words, _, _, aside, _) in enumerate(events):
-        if aside:
-            continue
-        if words:
-            total += words * weights.get(key, WORD_WEIGHT)
-        elif key[:3] != "in ":
-            total += weights.get(key, TAG_WEIGHT)
+    for i, score in enumerate(scores):
+        total += score
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:
             best, first, last = total, start, i + 1
+    return first, last
+
+
+def main_text(html: str | None, weights: dict[str, float]) -> str:
+    """The blocks of the best-scoring run of a page, joined by ``\\n``; "" if nothing scores.
+
+    Asides neither add nor cost anything. Of the paragraphs that the run starts and ends in, all is
+    kept."""
+    events, around = read_page(html)
+    scores = [
+        0.0 if aside else words * weights.get(key, WORD_WEIGHT) if key[:3] == "in " else weights.get(key, TAG_WEIGHT)
+        for key, words, _, _, aside, _ in events
+    ]
+    first, last = best_run(scores)
     if last:
         start, end = around[events[first][-1]], around[events[last - 1][-1]]
-        first, last = start[0] if start[1] else first, max(last, end[1])
+        first, last = min(first, start[0]) if start[1] else first, max(last, end[1])
     blocks, block = [], []
     for key, _, text, _, aside, _ in events[first:last]:
         if key[:3] == "in ":

@@ -212,6 +212,24 @@ def test_articles_keep_lists_and_links_at_their_ends(spark):
         assert extraction.main_text(f"<body>{menu}<{tag}>{body}</{tag}><footer>Imprint</footer></body>", weights) == want
 
 
+def test_best_run_of_all_runs():
+    rng = random.Random(4)
+    for _ in range(300):
+        scores = [rng.randint(-4, 4) for _ in range(rng.randint(0, 14))]
+        first, last = extraction.best_run(scores)
+        sums = [sum(scores[a:b]) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)]
+        assert sum(scores[first:last]) == max([0, *sums])
+
+
+def test_weights_decide_what_content_is():
+    # A page made up for the test.
+    page = "<body><div><h2>Offers</h2><p>Buy this and that</p></div><section><dl><dd>One two three</dd><dd>Four</dd></dl></section></body>"
+    tags = {"section": -4.0, "/div": -4.0}
+    assert extraction.main_text(page, tags) == "Offers\nBuy this and that"
+    assert extraction.main_text(page, tags | {"in p": -1.0, "in h2": -1.0}) == "One two three\nFour"
+    assert extraction.main_text(page, dict.fromkeys(("in p", "in h2", "in dd"), -1.0)) == ""
+
+
 def test_language_of_new_texts(spark, docs, empty):
     rng = random.Random(1)
     german, english = "der hund und die katze gehen nicht nach hause".split(), "the dog and a cat that will not go home".split()
