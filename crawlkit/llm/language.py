@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -25,9 +25,11 @@ from crawlkit.sources.tables import read_table
 LABELLED_TEXTS = 20_000
 #: Added to every count, and the probability of a character that no piece covers.
 SMOOTHING, UNKNOWN = 0.1, 1e-7
-#: Letters of a word scored at once; longer words are scored in parts. With the probability above
-#: their product stays in the range of a double.
+#: Characters of the words that are scored side by side, at most; longer ones are scored one by one.
+#: With the probability above their product stays in the range of a double.
 LONGEST = 40
+#: Characters after which the sums of a longer word are scaled up again.
+SCALE_EVERY = 16
 #: Words whose scores a Python worker keeps, different words scored side by side, and words of
 #: texts that are held before they are scored.
 CACHED_WORDS, SIDE_BY_SIDE, WORDS_HELD = 400_000, 20_000, 500_000
@@ -78,13 +80,15 @@ class Scorer:
     def words(self, words: list[str]) -> np.ndarray:
         """Log probability of each word (rows) in each language: the forward algorithm for all of
         them side by side, one character of every word at a time."""
-        parts, owner = [], []
-        for i, word in enumerate(words):
-            text = f" {word}"
-            for at in range(0, len(text), LONGEST):
-                parts.append(text[at : at + LONGEST])
-                owner.append(i)
-        # A line break stands before each part; no piece holds one.
+        parts = [f" {word}" for word in words]
+        total = np.zeros((len(words), len(self.model.languages)))
+        short = np.fromiter(map(len, parts), np.int64, len(parts)) <= LONGEST
+        for i in np.flatnonzero(~short):
+            total[i] = self.long_word(parts[i])
+        parts = [part for part, fits in zip(parts, short, strict=True) if fits]
+        if not parts:
+            return total
+        # A line break stands before each word; no piece holds one.
         joined = "\n" + "\n".join(parts)
         lengths = np.fromiter(map(len, parts), np.int64, len(parts))
         starts = np.concatenate([[0], np.cumsum(lengths[:-1] + 1)])
@@ -101,10 +105,28 @@ class Scorer:
             if len(end):
                 first = np.flatnonzero(np.diff(end, prepend=-1))
                 forward[end[first]] += np.add.reduceat(forward[end - self.sizes[row]] * self.model.chances[row], first)
-        total = np.zeros((len(words), len(self.model.languages)))
-        np.add.at(total, np.array(owner), np.log(forward[starts + lengths]))
+        total[short] = np.log(forward[starts + lengths])
         return total
 
+    def long_word(self, text: str) -> np.ndarray:
+        """Log probability of ``text`` in each language: the forward algorithm along one word of any
+        length, which only keeps the sums that the longest piece can reach back to."""
+        found = self.finder.iter(text)
+        end, row = next(found, (len(text), 0))
+        reach = int(self.sizes.max(initial=1))
+        sums = deque([np.ones(len(self.model.languages))], maxlen=reach)
+        scaled = np.zeros(len(self.model.languages))
+        for at in range(len(text)):
+            here = sums[-1] * UNKNOWN
+            while end == at:
+                here = here + sums[-self.sizes[row]] * self.model.chances[row]
+                end, row = next(found, (len(text), 0))
+            sums.append(here)
+            if at % SCALE_EVERY == 0:
+                scaled += np.log(here)
+                sums = deque((s / here for s in sums), maxlen=reach)
+        return scaled + np.log(sums[-1])
+
     def _learn(self, texts: list[list[str]]) -> None:
         new = set().union(*texts).difference(self.known)
         if self.known and len(self.known) + len(new) > CACHED_WORDS:
@@ -158,7 +180,7 @@ def learn_languages(labelled: DataFrame, pieces_path: str, most_texts: int = LAB
         rows = Counter()
         for lang, counts in words.items():
             for word, n in counts.items():
-                text, at = f" {word}"[: 8 * LONGEST], 0
+                text, at = f" {word}", 0
                 while at < len(text):  # the longest piece that fits, in turn
                     end = next((e for e in range(min(len(text), at + longest), at, -1) if text[at:e] in pieces), at + 1)
                     if text[at:end] in pieces:

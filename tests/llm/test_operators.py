@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
 import zlib
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -247,6 +249,22 @@ def test_language_of_new_texts(spark, docs, empty):
     assert language.predict_language(empty, model).count() == 0
 
 
+def test_long_words_are_scored_and_learned_whole(spark):
+    toy = language.Model(["x", "y"], {" ": 0, "a": 1, "b": 2, "ab": 3, "bab": 4, " a": 5}, np.array([[1.0, 5], [2, 4], [3, 3], [4, 2], [5, 1], [6, 6]]))
+    rng = random.Random(5)
+    for length in (39, 40, 41, 400):
+        word = "".join(rng.choices("abc", weights=[9, 9, 1], k=length))
+        text, sums = f" {word}", [[Fraction(1)] * 2]
+        for at in range(1, len(text) + 1):
+            fits = [(len(p), row) for p, row in toy.pieces.items() if text[:at].endswith(p)]
+            sums.append([sums[-1][x] * Fraction(language.UNKNOWN) + sum(sums[at - n][x] * Fraction(toy.chances[row, x]) for n, row in fits) for x in (0, 1)])
+        want = [math.log(s.numerator) - math.log(s.denominator) for s in sums[-1]]
+        assert np.allclose(language.Scorer(toy).words(["ab", word])[1], want, rtol=1e-9)
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    late = language.learn_languages(spark.createDataFrame([("a", "q" * 500 + "the"), ("b", "q" * 500)], "lang string, text string"), pieces)
+    assert not np.array_equal(late.chances[:, 0], late.chances[:, 1])
+
+
 def test_rare_languages_are_learned_and_copies_count_once(spark):
     pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rng = random.Random(4)
