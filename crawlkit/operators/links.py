@@ -34,8 +34,7 @@ def _directory_flows(
     default label, or drops the row when the default is None.
 
     A hub page may be the source of a large share of all links. Adaptive execution splits its
-    partition because ``lookup`` is stored first; it can't on top of an aggregate."""
-    lookup = stored(lookup, "page-dirs")
+    partition if ``lookup`` is a stored table; it can't on top of an aggregate."""
     src_lookup = lookup.select(F.col("url_id").alias("src_id"), F.col("first_dir").alias("src_dir"))
     dst_lookup = lookup.select(F.col("url_id").alias("dst_id"), F.col("first_dir").alias("dst_dir"))
 
@@ -62,19 +61,24 @@ def outbound_links_by_dir(urlids: DataFrame, links: DataFrame) -> DataFrame:
 
 def outbound_links_by_lookup(lookup: DataFrame, links: DataFrame) -> DataFrame:
     """outbound_links_by_dir with a precomputed page directory lookup (url_id, first_dir)."""
+    return outbound_links_by_stored_lookup(stored(lookup, "page-dirs"), links)
+
+
+def outbound_links_by_stored_lookup(lookup: DataFrame, links: DataFrame) -> DataFrame:
+    """outbound_links_by_lookup with a lookup that is a stored table already."""
     return _directory_flows(links, lookup, UNKNOWN_DIR, EXTERNAL_DIR)
 
 
 def inbound_links_by_dir(urlids: DataFrame, links: DataFrame) -> DataFrame:
     """(dst_dir, src_dir, links): link rows into each target directory by source directory;
     unresolved ends on either side are 'external'."""
-    flows = _directory_flows(links, page_dir_lookup(urlids), EXTERNAL_DIR, EXTERNAL_DIR)
+    flows = _directory_flows(links, stored(page_dir_lookup(urlids), "page-dirs"), EXTERNAL_DIR, EXTERNAL_DIR)
     return flows.select("dst_dir", "src_dir", "links")
 
 
 def internal_links_by_dir(urlids: DataFrame, links: DataFrame) -> DataFrame:
     """(src_dir, dst_dir, links): link rows whose two ends are both catalogued pages."""
-    return _directory_flows(links, page_dir_lookup(urlids), None, None)
+    return _directory_flows(links, stored(page_dir_lookup(urlids), "page-dirs"), None, None)
 
 
 def _as_map(flows: DataFrame) -> DataFrame:
