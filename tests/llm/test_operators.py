@@ -13,6 +13,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+import xxhash
 
 import corpus_pipeline
 from crawlkit.llm import digest, extraction, language, lines, mixing, packing, quality_rules, quality_score, simhash, substrings
@@ -290,6 +291,41 @@ def test_quality_score_ranks_held_out_documents(spark, empty):
     assert quality_score.score_documents(empty, quality_score.learn_ranking(empty, labels)).count() == 0
 
 
+def _plain_fingerprint(text: str | None) -> str:
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+    hashes = [xxhash.xxh64(s.encode(), seed=42).intdigest() for s in shingles]
+    return f"{sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)):016x}"
+
+
+def test_fingerprints_are_majority_votes_of_shingles(spark, texts):
+    odd = [(900, "É Straße\u00a0A B"), (901, "one TWO"), (902, " \t\n"), (903, None), (904, "a b c a b c a b c"), (905, "x\x0by\x1cz w")]
+    rows = [(i, t) for i, t in texts if i is not None] + odd
+    found = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.fingerprint) for r in found) == sorted((i, _plain_fingerprint(t)) for i, t in rows)
+
+
+def _plain_statistics(text: str | None) -> tuple[int, ...]:
+    text, word = text or "", r"[^\x20\x09-\x0D]+"
+    words = re.findall(word, text)
+    windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
+    often, covered = Counter(windows), set()
+    for i, window in enumerate(windows):
+        if often[window] > 1:
+            covered.update(range(i, i + 8))
+    lined = [line for line in text.split("\n") if re.search(word, line)]
+    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lined) - len(set(lined)), len(covered)
+
+
+def test_text_statistics_match_plain_python(spark, texts):
+    rng = random.Random(9)
+    rows = [t for _, t in texts]
+    rows += ["".join(rng.choices(["a", "b", " ", "\n", "\t", "#", "<", "é", "\U0001f600"], weights=[5, 2, 6, 2, 1, 1, 1, 1, 1], k=rng.randint(0, 250))) for _ in range(150)]
+    found = quality_rules.text_statistics(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    assert {r.doc_id: tuple(r[n] for n in names) for r in found.collect()} == {i: _plain_statistics(t) for i, t in enumerate(rows)}
+
+
 def test_quality_rules_reject_what_they_learned(spark, docs, empty, texts):
     known, labels = _labelled(spark)
     kept = {r.doc_id for r in quality_rules.good_documents(known, labels).collect()}
