@@ -28,6 +28,8 @@ from crawlkit.session import stored
 
 # Distinct items per key above which a key's pairs are spread over several tasks.
 SPLIT_ITEMS = 1024
+# Combinations of rows that one task forms. Their bytes before the join say little about their number.
+COMBINATIONS_PER_TASK = 4_000_000
 # Registers of the distinct-key sketch, as a power of two: about 1% standard error.
 DISTINCT_LOG_REGISTERS = 14
 
@@ -53,13 +55,19 @@ def group_pairs(rows: DataFrame, group: str, others: DataFrame | None = None, mo
 
     Filters on the result are applied inside the join. Groups with more than ``most`` (default
     SPLIT_ITEMS) rows on a side are split. Their numbers of buckets are stored before any row is
-    joined with them, so that adaptive execution can split a large group's rows there too."""
+    joined with them, so that adaptive execution can split a large group's rows there too.
+
+    The number of tasks follows the number of combinations, so that what a task holds in memory
+    when it sums them up does not grow with the input."""
     most = SPLIT_ITEMS if most is None else most
     sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("rows"))
     if others is None:
         others, sizes = rows, sizes.withColumn("others", F.col("rows"))
     else:
         sizes = sizes.join(others.groupBy(group).agg(F.count(F.lit(1)).alias("others")), group)
+    sizes = stored(sizes, "group-sizes")
+    combinations = sizes.agg(F.sum(F.col("rows").cast("double") * F.col("others"))).first()[0] or 0
+    tasks = 1 + int(combinations // COMBINATIONS_PER_TASK)
     large = sizes.where((F.col("rows") > most) | (F.col("others") > most))
     splits = stored(large.select(group, *[F.ceil(F.col(c) / most).cast("int").alias(c) for c in ("rows", "others")]), "splits")
 
@@ -70,8 +78,9 @@ def group_pairs(rows: DataFrame, group: str, others: DataFrame | None = None, mo
         every = F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1))
         return sized.select(group, bucket.alias(f"{own}_bucket"), every.alias(f"{other}_bucket"), *[F.col(c).alias(c + suffix) for c in columns])
 
+    on = [group, "rows_bucket", "others_bucket"]
     left, right = dealt(rows, "rows", "others", "_a"), dealt(others, "others", "rows", "_b")
-    return left.join(right, [group, "rows_bucket", "others_bucket"]).drop("rows_bucket", "others_bucket")
+    return left.repartition(tasks, *on).join(right.repartition(tasks, *on), on).drop("rows_bucket", "others_bucket")
 
 
 def pairs_by_key(key_items: DataFrame, split_items: int | None = None) -> DataFrame:

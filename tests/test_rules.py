@@ -234,3 +234,11 @@ def test_key_sample_keeps_whole_keys(spark):
     sample = sample_keys(df, 0.3)
     sizes = {r.key: r.n for r in sample.groupBy("key").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert sizes and all(n == 20 for n in sizes.values())
+
+
+def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
+    monkeypatch.setattr(co, "COMBINATIONS_PER_TASK", 10_000)
+    rows = spark.range(2000).selectExpr("cast(id % 40 AS string) AS key", "id AS item")
+    pairs = co.pairs_by_key(co.key_item_rows(rows))
+    assert pairs.count() == 40 * 50 * 49 // 2
+    assert pairs.rdd.getNumPartitions() == 1 + 40 * 50 * 50 // 10_000
