@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from crawlkit import jobs
+from crawlkit.operators import item_graph
 from crawlkit.operators.item_graph import core_numbers, triangle_counts
 from tests import brute
 
@@ -30,6 +31,22 @@ def test_core_numbers_match_peeling(spark):
     assert len(found) == len({n for e in edges for n in e})
 
 
+def test_only_nodes_that_can_fall_are_worked_out_again(spark, monkeypatch):
+    again, stored = [], item_graph.stored
+
+    def noting(df, name):
+        table = stored(df, name)
+        if table.columns == ["node"]:
+            again.append(table.count())
+        return table
+
+    monkeypatch.setattr(item_graph, "stored", noting)
+    chain = spark.range(12).selectExpr("id AS src", "id + 1 AS dst")
+    assert {r.core for r in core_numbers(chain).collect()} == {1}
+    # A chain loses its second core from both ends, one node at a time.
+    assert again[-1] == 0 and set(again[:-1]) <= {1, 2} and len(again) > 3
+
+
 def test_triangles_match_all_triples(spark):
     edges = _random_edges()
     have, nodes = set(edges), sorted({n for e in edges for n in e})
