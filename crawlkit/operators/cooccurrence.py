@@ -49,7 +49,22 @@ def key_item_rows(incidence: DataFrame, distinct: bool = False) -> DataFrame:
     return rows.groupBy("key", "item").agg(F.count(F.lit(1)).alias("n"))
 
 
-def group_pairs(rows: DataFrame, group: str, others: DataFrame | None = None, most: int | None = None) -> DataFrame:
+def group_sizes(rows: DataFrame, group: str, others: DataFrame | None = None) -> tuple[DataFrame, int]:
+    """(group, rows, others): numbers of rows of each group that is on both sides, stored; and the number
+    of tasks over which their combinations are to be dealt."""
+    sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("rows"))
+    if others is None:
+        sizes = sizes.withColumn("others", F.col("rows"))
+    else:
+        sizes = sizes.join(others.groupBy(group).agg(F.count(F.lit(1)).alias("others")), group)
+    sizes = stored(sizes, "group-sizes")
+    combinations = sizes.agg(F.sum(F.col("rows").cast("double") * F.col("others"))).first()[0] or 0
+    return sizes, 1 + int(combinations // COMBINATIONS_PER_TASK)
+
+
+def group_pairs(
+    rows: DataFrame, group: str, others: DataFrame | None = None, most: int | None = None, sized: tuple[DataFrame, int] | None = None
+) -> DataFrame:
     """Every row of ``rows`` with every row of ``others`` (by default ``rows`` again) of the same
     ``group``: the group, the columns of the first with _a and those of the second with _b.
 
@@ -58,16 +73,11 @@ def group_pairs(rows: DataFrame, group: str, others: DataFrame | None = None, mo
     joined with them, so that adaptive execution can split a large group's rows there too.
 
     The number of tasks follows the number of combinations, so that what a task holds in memory
-    when it sums them up does not grow with the input."""
+    when it sums them up does not grow with the input. ``sized`` is what ``group_sizes`` gives for the
+    same rows, where the caller has it."""
     most = SPLIT_ITEMS if most is None else most
-    sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("rows"))
-    if others is None:
-        others, sizes = rows, sizes.withColumn("others", F.col("rows"))
-    else:
-        sizes = sizes.join(others.groupBy(group).agg(F.count(F.lit(1)).alias("others")), group)
-    sizes = stored(sizes, "group-sizes")
-    combinations = sizes.agg(F.sum(F.col("rows").cast("double") * F.col("others"))).first()[0] or 0
-    tasks = 1 + int(combinations // COMBINATIONS_PER_TASK)
+    sizes, tasks = group_sizes(rows, group, others) if sized is None else sized
+    others = rows if others is None else others
     large = sizes.where((F.col("rows") > most) | (F.col("others") > most))
     splits = stored(large.select(group, *[F.ceil(F.col(c) / most).cast("int").alias(c) for c in ("rows", "others")]), "splits")
 
@@ -86,9 +96,14 @@ def group_pairs(rows: DataFrame, group: str, others: DataFrame | None = None, mo
 def pairs_by_key(key_items: DataFrame, split_items: int | None = None) -> DataFrame:
     """(item_a, item_b, weight) for every key and pair of its items, item_a < item_b,
     weight = n(key, a) x n(key, b). Keys with more than ``split_items`` (default SPLIT_ITEMS)
-    distinct items are split."""
-    pairs = group_pairs(key_items.select("key", "item", "n"), "key", most=split_items).where(F.col("item_a") < F.col("item_b"))
-    return pairs.select("item_a", "item_b", (F.col("n_a") * F.col("n_b")).alias("weight"))
+    distinct items are split.
+
+    The rows of a pair lie in one task, ready to be summed up. Hardly any two rows of a task that forms
+    pairs are of the same pair, so summing there too would only take memory."""
+    rows = stored(key_items.select("key", "item", "n"), "key-items")
+    sized = group_sizes(rows, "key")
+    pairs = group_pairs(rows, "key", most=split_items, sized=sized).where(F.col("item_a") < F.col("item_b"))
+    return pairs.select("item_a", "item_b", (F.col("n_a") * F.col("n_b")).alias("weight")).repartition(sized[1], "item_a", "item_b")
 
 
 def pair_weights(key_items: DataFrame, split_items: int | None = None) -> DataFrame:

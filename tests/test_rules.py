@@ -242,3 +242,11 @@ def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
     pairs = co.pairs_by_key(co.key_item_rows(rows))
     assert pairs.count() == 40 * 50 * 49 // 2
     assert pairs.rdd.getNumPartitions() == 1 + 40 * 50 * 50 // 10_000
+
+
+def test_tasks_that_sum_up_pairs_follow_their_number(spark, monkeypatch):
+    monkeypatch.setattr(co, "COMBINATIONS_PER_TASK", 10_000)
+    rows = spark.range(2000).selectExpr("cast(id % 40 AS string) AS key", "id % 1000 AS item")
+    weights = co.pair_weights(co.key_item_rows(rows))
+    assert weights.rdd.getNumPartitions() == 1 + 40 * 25 * 25 // 10_000
+    assert {(r.weight, r["count"]) for r in weights.groupBy("weight").count().collect()} == {(4, 40 * 25 * 24 // 2)}
