@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from crawlkit import jobs
-from crawlkit.operators.graph import connected_components, strongly_connected
+from crawlkit.operators.graph import connected_components, pagerank, strongly_connected
 from crawlkit.operators.links import link_cycles
 from crawlkit.sources import tables as t
 from tests import brute
@@ -99,3 +99,12 @@ def test_link_cycles_are_the_same_in_reverse(spark, request, tables):
     assert {r.url_id: r.group_id for r in jobs.link_cycles(spark, folder).collect()} == want
     turned = t.read_page_links(spark, folder).selectExpr("dst_id AS src_id", "src_id AS dst_id").where("src_id != -1")
     assert {r.url_id: r.group_id for r in link_cycles(turned).collect()} == want
+
+
+def test_ranks_of_a_long_chain_need_few_rounds(spark):
+    nodes = list(range(500))
+    weighted = {link: 1 for i in nodes[1:] for link in ((i - 1, i), (i, i - 1))}
+    edges = spark.createDataFrame([(*link, w) for link, w in weighted.items()], "src bigint, dst bigint, weight bigint")
+    got = {r.node: r.rank for r in pagerank(spark.range(500).toDF("node"), edges, max_rounds=60).collect()}
+    want = brute.pagerank(nodes, weighted)
+    assert max(abs(got[i] - want[i]) for i in nodes) < 1e-9
