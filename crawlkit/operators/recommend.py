@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlkit.operators import cooccurrence as co
+from crawlkit.session import stored
 
 # Keys fall in the sample when the hash of key and seed, modulo SAMPLE_BUCKETS, is below
 # fraction x SAMPLE_BUCKETS.
@@ -24,6 +25,8 @@ SAMPLE_BUCKETS = 1 << 20
 # Neighbours of an item that recommendations look at, and rows added to each item's own.
 NEIGHBORS = 50
 DAMPING = 10
+# Rows (key, item) whose candidates one task scores.
+HELD_PER_TASK = 50_000
 
 
 def item_recommendations(
@@ -38,17 +41,31 @@ def item_recommendations(
         F.log1p(F.sum(F.coalesce(F.col("plays"), F.lit(1)))).alias("strength")
     )
     # Within one item the nearest neighbours are those of greatest weight.
+    near = co.cooccurrence_top_neighbors(incidence.select("key", "item"), support, neighbors)
+    lists = near.groupBy("item").agg(F.collect_list(F.struct(F.col("neighbor").alias("candidate"), "weight")).alias("near"))
     sizes = rows.groupBy("item").agg(F.count(F.lit(1)).alias("rows"))
-    near = co.cooccurrence_top_neighbors(incidence.select("key", "item"), support, neighbors).join(sizes, "item").select(
-        "item", F.col("neighbor").alias("candidate"), (F.col("weight") / F.sqrt(F.col("rows") + DAMPING)).alias("nearness")
+    lists = stored(sizes.join(lists, "item", "left"), "neighbors")
+    held = stored(held, "key-items")
+    # The neighbours of an item travel to its keys as one list and are spread out only there. All that
+    # a key needs lies in one task, or in several for a key with very many items: each then takes some
+    # of the candidates.
+    large = held.groupBy("key").agg(F.count(F.lit(1)).alias("items")).where(F.col("items") > co.SPLIT_ITEMS)
+    large = stored(large.select("key", F.ceil(F.col("items") / co.SPLIT_ITEMS).cast("int").alias("parts")), "splits")
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = held.join(lists, "item").join(large, "key", "left").select(
+        "key", "item", "strength", F.sqrt(F.col("rows") + DAMPING).alias("root"), "near", parts.alias("parts"),
+        F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
     )
+    tasks = 1 + held.count() // HELD_PER_TASK
+    # An item that the key holds counts as a candidate without a weight, which rules it out.
+    own = F.array(F.struct(F.col("item").alias("candidate"), F.lit(None).cast("bigint").alias("weight")))
+    spread = dealt.repartition(tasks, "key", "part").select(
+        "key", "part", "parts", "strength", "root", F.explode(F.concat(own, F.coalesce("near", F.array().cast(lists.schema["near"].dataType)))).alias("to")
+    ).where(F.pmod(F.xxhash64("to.candidate"), "parts") == F.col("part"))
     scored = (
-        held.join(near, "item")
-        .groupBy("key", "candidate")
-        .agg(F.sum(F.col("strength") * F.col("nearness")).alias("score"))
-        .join(
-            held.select("key", F.col("item").alias("candidate")), ["key", "candidate"], "left_anti"
-        )
+        spread.groupBy("key", "part", F.col("to.candidate").alias("candidate"))
+        .agg(F.sum(F.col("strength") * (F.col("to.weight") / F.col("root"))).alias("score"), F.count_if(F.col("to.weight").isNull()).alias("own"))
+        .where("own = 0")
     )
     order = Window.partitionBy("key").orderBy(F.col("score").desc(), F.col("candidate").asc())
     return (

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from crawlkit.operators import recommend
 from crawlkit.operators.recommend import item_recommendations, sampled_pair_count
 from crawlkit.operators.cooccurrence import cooccurrence_pair_count
 from crawlkit.sources import tables as t
@@ -83,3 +85,13 @@ def test_pair_estimates_centre_on_the_true_count(spark, support):
     assert sampled_pair_count(incidence, support, 1.0).first().estimated_pairs == true
     with pytest.raises(ValueError, match="at least 0.5"):
         sampled_pair_count(incidence, support, 0.1)
+
+
+def test_scores_are_summed_where_a_key_lies(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr("cast(id % 30 AS string) AS key", "id * id % 211 AS item", "1 + id % 3 AS plays").persist()
+    whole = recommend.item_recommendations(rows)
+    assert not re.search(r"hashpartitioning\(key#\d+, candidate#", whole._jdf.queryExecution().executedPlan().toString())
+    want = {(r.key, r.rank): r.score for r in whole.collect()}
+    monkeypatch.setattr(recommend.co, "SPLIT_ITEMS", 20)
+    split = {(r.key, r.rank): r.score for r in recommend.item_recommendations(rows).collect()}
+    assert want and split == pytest.approx(want)
