@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pytest
 
 from crawlkit import jobs
+from crawlkit.operators import graph
 from crawlkit.operators.graph import connected_components, pagerank, strongly_connected
 from crawlkit.operators.links import link_cycles
 from crawlkit.sources import tables as t
@@ -108,3 +110,24 @@ def test_ranks_of_a_long_chain_need_few_rounds(spark):
     got = {r.node: r.rank for r in pagerank(spark.range(500).toDF("node"), edges, max_rounds=60).collect()}
     want = brute.pagerank(nodes, weighted)
     assert max(abs(got[i] - want[i]) for i in nodes) < 1e-9
+
+
+def test_rounds_shuffle_labels_but_not_edges(spark, monkeypatch):
+    edges = graph.stored(spark.range(3000).selectExpr("id AS src", "(id * 7 + 1) % 3000 AS dst"), "edges")
+    plans = []
+
+    def kept(df, name, store=graph.stored):
+        df.collect()
+        plans.append(df._jdf.queryExecution().executedPlan().executedPlan().toString())
+        return store(df, name)
+
+    monkeypatch.setattr(graph, "stored", kept)
+    monkeypatch.setattr(graph, "_EDGES_PER_TASK", 1000)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        graph.least_reaching(edges)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    dealt = [len(set(re.findall(r"Exchange hashpartitioning\((src#\d+).*ENSURE_REQUIREMENTS", plan))) for plan in plans]
+    assert max(dealt) == 1
