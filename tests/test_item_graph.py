@@ -6,6 +6,7 @@ import itertools
 import random
 from collections import Counter
 
+import pandas as pd
 import pytest
 
 from crawlkit import jobs
@@ -60,6 +61,30 @@ def test_triangles_match_all_triples(spark):
     assert {r.node: r.partners for r in found} == dict(partners)
 
 
+@pytest.mark.parametrize("edges_per_cell", [40, 300])
+def test_triangles_are_found_once_over_many_cells(spark, monkeypatch, edges_per_cell):
+    edges = _random_edges()
+    frame = spark.createDataFrame(edges, "src long, dst long")
+    whole = sorted(triangle_counts(frame).collect())
+    monkeypatch.setattr(item_graph, "EDGES_PER_CELL", edges_per_cell)
+    assert sorted(triangle_counts(frame).collect()) == whole
+    assert sum(r.triangles for r in whole) > 0
+
+
+def test_triangles_are_the_same_in_small_steps(monkeypatch):
+    edges = pd.DataFrame(_random_edges(), columns=["src", "dst"]).assign(inner=False)
+    whole = item_graph._triangles_within(edges)
+    monkeypatch.setattr(item_graph, "_OPEN_ENDS_AT_ONCE", 7)
+    assert item_graph._triangles_within(edges).equals(whole)
+    assert item_graph._triangles_within(edges.assign(inner=True)).empty
+
+
+def test_pairs_of_edges_are_not_shuffled(spark):
+    edges = spark.createDataFrame(_random_edges(), "src long, dst long")
+    plan = triangle_counts(edges)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Join") == 1
+
+
 @pytest.mark.parametrize("tables", ["sf0001", "odd"])
 def test_item_cores_on_tables(spark, request, tables):
     folder = request.getfixturevalue(tables)
