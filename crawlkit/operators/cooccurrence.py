@@ -6,8 +6,8 @@ rows multiply and the weight is not the number of shared keys (``shared_key_pair
 that one). Keys match as exact text.
 
 Plan: rows are first reduced to (key, item, n) with a partial aggregate, so repeats never
-enlarge the join. The pairs of a key are then produced by an equi-join on the key with the
-residual item_a < item_b. A key with very many items would put all of its pairs in one
+enlarge the join. By an equi-join on the key, each item then meets the key's other items as a
+list, which is spread out only in the task that sums up the item's pairs. A key with very many items would put all of its pairs in one
 task, so keys with more than ``split_items`` distinct items are split: their items are
 hashed into s = ceil(items / split_items) buckets, and the join runs on (key, bucket of a,
 bucket of b), replicating each row of such a key s times on each side. Every task then
@@ -63,7 +63,12 @@ def group_sizes(rows: DataFrame, group: str, others: DataFrame | None = None) ->
 
 
 def group_pairs(
-    rows: DataFrame, group: str, others: DataFrame | None = None, most: int | None = None, sized: tuple[DataFrame, int] | None = None
+    rows: DataFrame,
+    group: str,
+    others: DataFrame | None = None,
+    most: int | None = None,
+    sized: tuple[DataFrame, int] | None = None,
+    listed: bool = False,
 ) -> DataFrame:
     """Every row of ``rows`` with every row of ``others`` (by default ``rows`` again) of the same
     ``group``: the group, the columns of the first with _a and those of the second with _b.
@@ -74,7 +79,8 @@ def group_pairs(
 
     The number of tasks follows the number of combinations, so that what a task holds in memory
     when it sums them up does not grow with the input. ``sized`` is what ``group_sizes`` gives for the
-    same rows, where the caller has it."""
+    same rows, where the caller has it. If ``listed``, each row meets the others as lists of up to
+    about ``most`` of them, the column ``others``, in place of one by one."""
     most = SPLIT_ITEMS if most is None else most
     sizes, tasks = group_sizes(rows, group, others) if sized is None else sized
     others = rows if others is None else others
@@ -90,26 +96,39 @@ def group_pairs(
 
     on = [group, "rows_bucket", "others_bucket"]
     left, right = dealt(rows, "rows", "others", "_a"), dealt(others, "others", "rows", "_b")
-    return left.repartition(tasks, *on).join(right.repartition(tasks, *on), on).drop("rows_bucket", "others_bucket")
+    left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
+    if listed:
+        right = right.groupBy(*on).agg(F.collect_list(F.struct(*[c for c in right.columns if c not in on])).alias("others"))
+    return left.join(right, on).drop("rows_bucket", "others_bucket")
 
 
 def pairs_by_key(key_items: DataFrame, split_items: int | None = None) -> DataFrame:
-    """(item_a, item_b, weight) for every key and pair of its items, item_a < item_b,
-    weight = n(key, a) x n(key, b). Keys with more than ``split_items`` (default SPLIT_ITEMS)
-    distinct items are split.
+    """(item_a, item_b, weight) for every key and pair of its items, weight = n(key, a) x n(key, b).
+    item_a is the item with fewer keys, or the smaller one if they have as many. Keys with more than
+    ``split_items`` (default SPLIT_ITEMS) distinct items are split.
 
-    The rows of a pair lie in one task, ready to be summed up. Hardly any two rows of a task that forms
-    pairs are of the same pair, so summing there too would only take memory."""
+    The rows of a pair lie in one task, ready to be summed up. They get there as one list of partners
+    for each key and item_a, which takes far less room than a row for each pair. As the partners of an
+    item have at least as many keys as it has, a popular item has few of them and needs no task of its own."""
     rows = stored(key_items.select("key", "item", "n"), "key-items")
-    sized = group_sizes(rows, "key")
-    pairs = group_pairs(rows, "key", most=split_items, sized=sized).where(F.col("item_a") < F.col("item_b"))
-    return pairs.select("item_a", "item_b", (F.col("n_a") * F.col("n_b")).alias("weight")).repartition(sized[1], "item_a", "item_b")
+    sizes, tasks = group_sizes(rows, "key")
+    # Lists are short work, and fewer tasks that make them send larger blocks.
+    makers = max(tasks // 8, min(tasks, rows.sparkSession.sparkContext.defaultParallelism))
+    keys = stored(rows.groupBy("item").agg(F.count(F.lit(1)).alias("keys")), "item-keys")
+    # Rows of a large key can be split only if they come from several tasks.
+    placed = stored(rows.repartition(makers, "item").join(keys, "item").select("key", "keys", "item", "n"), "key-items")
+    met = group_pairs(placed, "key", most=split_items, sized=(sizes, makers), listed=True)
+    later = F.expr("filter(others, b -> b.keys_b > keys_a OR (b.keys_b = keys_a AND b.item_b > item_a))")
+    partners = met.select("item_a", "n_a", later.alias("later")).select("item_a", "n_a", F.col("later.item_b").alias("items"), F.col("later.n_b").alias("ns"))
+    pairs = partners.repartition(tasks, "item_a").select("item_a", "n_a", "ns", F.posexplode("items").alias("i", "item_b"))
+    return pairs.select("item_a", "item_b", (F.col("n_a") * F.col("ns")[F.col("i")]).alias("weight"))
 
 
 def pair_weights(key_items: DataFrame, split_items: int | None = None) -> DataFrame:
     """(item_a, item_b, weight) for every pair of items sharing a key, item_a < item_b, with the
     weights of ``pairs_by_key`` summed over keys; no support cut."""
-    return pairs_by_key(key_items, split_items).groupBy("item_a", "item_b").agg(F.sum("weight").alias("weight"))
+    weights = pairs_by_key(key_items, split_items).groupBy("item_a", "item_b").agg(F.sum("weight").alias("weight"))
+    return weights.select(F.least("item_a", "item_b").alias("item_a"), F.greatest("item_a", "item_b").alias("item_b"), "weight")
 
 
 def cooccurrence_pairs(incidence: DataFrame, support: int = 2, split_items: int | None = None) -> DataFrame:

@@ -250,3 +250,20 @@ def test_tasks_that_sum_up_pairs_follow_their_number(spark, monkeypatch):
     weights = co.pair_weights(co.key_item_rows(rows))
     assert weights.rdd.getNumPartitions() == 1 + 40 * 25 * 25 // 10_000
     assert {(r.weight, r["count"]) for r in weights.groupBy("weight").count().collect()} == {(4, 40 * 25 * 24 // 2)}
+
+
+def test_pairs_are_sent_as_lists_of_partners(spark, monkeypatch):
+    monkeypatch.setattr(co, "COMBINATIONS_PER_TASK", 10_000)
+    rows = spark.range(2000).selectExpr("cast(id % 40 AS string) AS key", "id AS item")
+    pairs = co.pairs_by_key(co.key_item_rows(rows))
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("Generate posexplode") < plan.index("Exchange hashpartitioning(item_a")
+
+
+def test_a_popular_item_has_few_partners(spark):
+    # Item 0 is under every key, with two items of its own each time.
+    rows = spark.range(300).selectExpr("cast(id div 3 AS string) AS key", "if(id % 3 = 0, 0, id) AS item")
+    pairs = co.pairs_by_key(co.key_item_rows(rows))
+    assert pairs.where("item_a = 0").count() == 0 and pairs.where("item_b = 0").count() == 200
+    found = {(r.item_a, r.item_b) for r in co.cooccurrence_pairs(rows, 1).collect()}
+    assert found == {p for i in range(0, 300, 3) for p in ((0, i + 1), (0, i + 2), (i + 1, i + 2))}
