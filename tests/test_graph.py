@@ -131,3 +131,14 @@ def test_rounds_shuffle_labels_but_not_edges(spark, monkeypatch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     dealt = [len(set(re.findall(r"Exchange hashpartitioning\((src#\d+).*ENSURE_REQUIREMENTS", plan))) for plan in plans]
     assert max(dealt) == 1
+
+
+def test_large_tables_get_more_shuffle_partitions(spark, monkeypatch):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    with graph.enough_partitions(spark.range(1000)):
+        assert spark.conf.get(name) == before
+    monkeypatch.setattr(graph, "ROWS_PER_TASK", 10)
+    with graph.enough_partitions(spark.range(1000)):
+        assert spark.conf.get(name) == "101"
+    assert spark.conf.get(name) == before
