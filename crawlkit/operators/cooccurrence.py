@@ -196,12 +196,10 @@ def cooccurrence_top_neighbors(incidence: DataFrame, support: int = 2, k: int =
     if k < 1:
         raise ValueError("k must be a positive integer")
     order = Window.partitionBy("item").orderBy(F.col("weight").desc(), F.col("neighbor").asc())
-    return (
-        _both_directions(cooccurrence_pairs(incidence, support))
-        .withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= k)
-        .select("item", "rank", "neighbor", "weight")
-    )
+    both = _both_directions(stored(cooccurrence_pairs(incidence, support), "pairs"))
+    ranked = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    with graph.enough_partitions(both):
+        return stored(ranked.select("item", "rank", "neighbor", "weight"), "neighbors")
 
 
 def item_frequency(incidence: DataFrame) -> DataFrame:
